@@ -20,10 +20,14 @@ from trendlens.functions.metrics import (
 )
 from trendlens.operators import prepare, sketches
 from trendlens.operators.latest import latest_date_ties as find_latest_date_ties
-from trendlens.plans import insights
+from trendlens.plans import documents, insights, report, store
 from trendlens.plans.insights import InsightInputs
-from trendlens.schema import TYPED_COLUMNS
-from trendlens.sources.tables import read_categories, read_snapshots
+from trendlens.schema import CATEGORY_SCHEMA, RAW_COLUMNS, SNAPSHOT_TOPIC, TYPED_COLUMNS
+from trendlens.session import run_dir
+from trendlens.sources import csv_exports, lake, topics
+from trendlens.sources.tables import read_categories, read_snapshots, read_table
+from trendlens.streaming import latest_state
+from trendlens.streaming import topic as topic_stream
 
 
 def load_typed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -248,3 +252,157 @@ def category_month_likes_as_coded(spark: SparkSession, data_dir: str) -> DataFra
 
 def category_month_dislikes_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.category_month_dislikes(load_inputs(spark, data_dir, "as_coded"))
+
+
+# --- documents, report and store ---------------------------------------------------
+
+
+def _document_job(spark: SparkSession, data_dir: str, doc_id: str) -> DataFrame:
+    doc = documents.DOCUMENTS_BY_ID[doc_id]
+    built = documents.build_document(doc, load_inputs(spark, data_dir))
+    path = f"{run_dir(spark, 'document')}/{doc.directory}"
+    built.coalesce(1).write.mode("errorifexists").json(path)
+    return spark.read.schema(built.schema).json(path)
+
+
+def doc_top_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top-channels document, written as JSON and read back."""
+    return _document_job(spark, data_dir, "top3Channels")
+
+
+def doc_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top-categories document, written as JSON and read back."""
+    return _document_job(spark, data_dir, "top3Categories")
+
+
+def _report_job(spark: SparkSession, data_dir: str, mode: str) -> DataFrame:
+    base = run_dir(spark, f"report-{mode}")
+    return report.run_report(
+        read_snapshots(spark, data_dir),
+        read_categories(spark, data_dir),
+        out_root=f"{base}/insights",
+        work_dir=f"{base}/work",
+        mode=mode,
+    )
+
+
+def insight_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole report in the documented reading: eight documents as JSON rows."""
+    return _report_job(spark, data_dir, "documented")
+
+
+def insight_report_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole report in the original job's reading."""
+    return _report_job(spark, data_dir, "as_coded")
+
+
+def publish_insight_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the report into an empty store twice; the store holds one row per id."""
+    store_path = f"{run_dir(spark, 'store')}/documents"
+    docs = insight_report(spark, data_dir).select("id", "name", "body")
+    store.publish(docs, store_path)
+    store.publish(docs, store_path)
+    return store.read_store(spark, store_path)
+
+
+def get_insight_section(
+    spark: SparkSession, data_dir: str, doc_id: str = "top3Channels", section: str = "total_views"
+) -> DataFrame:
+    """One section of a published document as rows, read through the SQL view."""
+    store_path = f"{run_dir(spark, 'store')}/documents"
+    store.publish(insight_report(spark, data_dir).select("id", "name", "body"), store_path)
+    view = store.register_sections_view(spark, store_path)
+    return spark.sql(
+        f"SELECT doc_id, section, position, element FROM {view} WHERE doc_id = :doc_id AND section = :section",
+        args={"doc_id": doc_id, "section": section},
+    )
+
+
+# --- ingestion --------------------------------------------------------------------
+
+
+def _spool_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "spool_files").select("file_name", "content")
+
+
+def snapshot_header_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Header column names of every export file, in their own order."""
+    files = csv_exports.matching(_spool_table(spark, data_dir))
+    return csv_exports.header_columns(csv_exports.parse_headers(files))
+
+
+def spool_csv_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One topic message per well-formed record of the export and category files."""
+    files = _spool_table(spark, data_dir)
+    wanted = files.where(
+        F.col("file_name").rlike(csv_exports.EXPORT_REGEX) | (F.col("file_name") == csv_exports.CATEGORY_FILE)
+    )
+    return csv_exports.topic_messages(csv_exports.parse_files(wanted))
+
+
+def category_file_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the category file from the spool into the lake category dataset and read it back."""
+    files = _spool_table(spark, data_dir).where(F.col("file_name") == csv_exports.CATEGORY_FILE)
+    rows = csv_exports.category_rows(csv_exports.parse_files(files))
+    lake_root = f"{run_dir(spark, 'category-load')}/lake"
+    lake.write_batch(rows, lake_root, lake.CATEGORIES, "spool", 0)
+    return lake.read_dataset(spark, lake_root, lake.CATEGORIES, CATEGORY_SCHEMA)
+
+
+def land_topic_records(spark: SparkSession, data_dir: str, restarts: int = 1) -> str:
+    """Stream the stored topic messages into a fresh lake; returns the lake root.
+
+    The query runs to completion and is then started again from its checkpoint
+    ``restarts`` times, which must add nothing.
+    """
+    base = run_dir(spark, "topic-landing")
+    messages = topics.stream_topic_table(spark, data_dir, "topic_records.parquet")
+    for _ in range(1 + restarts):
+        topic_stream.start_topic_ingest(messages, f"{base}/lake", f"{base}/checkpoint").awaitTermination()
+    return f"{base}/lake"
+
+
+def topic_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshot messages landed once per offset, as text columns with their offset."""
+    root = land_topic_records(spark, data_dir)
+    rows = lake.read_dataset(spark, root, lake.SNAPSHOTS, lake.LAKE_SNAPSHOT_SCHEMA)
+    return rows.select("kafka_partition", "record_offset", *RAW_COLUMNS)
+
+
+def topic_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshot messages whose value is not a JSON object, once per offset."""
+    root = land_topic_records(spark, data_dir)
+    bad = lake.read_dataset(spark, root, lake.MESSAGE_REJECTS, topics.REJECT_SCHEMA)
+    return bad.where(F.col("topic") == SNAPSHOT_TOPIC).drop("topic")
+
+
+def category_topic_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category messages landed once per offset into the lake category dataset."""
+    root = land_topic_records(spark, data_dir)
+    return lake.read_dataset(spark, root, lake.CATEGORIES, CATEGORY_SCHEMA)
+
+
+def stream_landed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic partition: landed, tombstone and rejected offsets and the greatest offset."""
+    root = land_topic_records(spark, data_dir)
+    return topic_stream.landed_counts(lake.read_dataset(spark, root, lake.MESSAGE_LEDGER, topic_stream.LEDGER_SCHEMA))
+
+
+def run_latest_state(spark: SparkSession, data_dir: str, restarts: int = 1) -> str:
+    """Run the streaming latest-state job over the stored messages; returns its output root."""
+    base = run_dir(spark, "latest-state")
+    messages = topics.stream_topic_table(spark, data_dir, "topic_records.parquet")
+    categories = read_categories(spark, data_dir)
+    for _ in range(1 + restarts):
+        latest_state.start_latest_state(messages, categories, f"{base}/out", f"{base}/checkpoint").awaitTermination()
+    return f"{base}/out"
+
+
+def stream_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each video's latest snapshot after the whole message stream."""
+    return latest_state.current_latest(spark, run_latest_state(spark, data_dir))
+
+
+def stream_channel_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Channel totals over the streamed latest state after the whole message stream."""
+    return latest_state.current_channel_totals(spark, run_latest_state(spark, data_dir))
