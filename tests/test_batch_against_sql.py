@@ -58,3 +58,14 @@ def test_job_matches_sql(spark, data_root, folder, name):
     data_dir = f"{data_root}/{folder}"
     df = getattr(jobs, name)(spark, data_dir)
     assert_same_rows(df, data_dir, getattr(sql, name.upper()))
+
+
+TOPIC_CASES = ["topic_to_lake", "topic_rejects", "category_topic_to_lake", "stream_landed_counts"]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", TOPIC_CASES)
+def test_topic_job_matches_sql(spark, data_root, folder, name):
+    data_dir = f"{data_root}/{folder}"
+    df = getattr(jobs, name)(spark, data_dir)
+    assert_same_rows(df, data_dir, getattr(sql, name.upper()))

@@ -231,3 +231,39 @@ SNAPSHOT_REJECTS = (
     "SELECT * FROM (SELECT *, list_filter([" + _BAD + "], lambda x: x IS NOT NULL) AS bad_columns "
     "FROM trend_snapshots) WHERE len(bad_columns) > 0"
 )
+
+# --- topic messages --------------------------------------------------------------
+
+_IS_OBJECT = (
+    "(CASE WHEN record_value IS NOT NULL AND json_valid(record_value) "
+    "THEN json_type(record_value) = 'OBJECT' ELSE false END)"
+)
+_SNAPSHOT_FIELDS = ", ".join(
+    f"CASE WHEN {_IS_OBJECT} THEN json_extract_string(record_value, '$.\"{c}\"') END AS {c}"
+    for c in (
+        "video_id trending_date title channel_title category_id publish_time tags views likes dislikes "
+        "comment_count thumbnail_link comments_disabled ratings_disabled video_error_or_removed description"
+    ).split()
+)
+_OFFSETS = "SELECT DISTINCT topic, kafka_partition, record_offset, record_key, record_value FROM topic_records"
+
+TOPIC_TO_LAKE = (
+    f"SELECT kafka_partition, record_offset, {_SNAPSHOT_FIELDS} FROM ({_OFFSETS}) "
+    f"WHERE topic = 'trending_snapshots' AND {_IS_OBJECT}"
+)
+TOPIC_REJECTS = (
+    f"SELECT kafka_partition, record_offset, record_key, record_value FROM ({_OFFSETS}) "
+    f"WHERE topic = 'trending_snapshots' AND record_value IS NOT NULL AND NOT {_IS_OBJECT}"
+)
+CATEGORY_TOPIC_TO_LAKE = (
+    f"SELECT CASE WHEN {_IS_OBJECT} THEN json_extract_string(record_value, '$.category_id') END AS category_id, "
+    f"CASE WHEN {_IS_OBJECT} THEN json_extract_string(record_value, '$.category') END AS category FROM ({_OFFSETS}) "
+    f"WHERE topic = 'category_title' AND {_IS_OBJECT}"
+)
+STREAM_LANDED_COUNTS = (
+    "SELECT topic, kafka_partition, "
+    f"CAST(count(*) FILTER (WHERE {_IS_OBJECT}) AS BIGINT) AS landed, "
+    "CAST(count(*) FILTER (WHERE record_value IS NULL) AS BIGINT) AS tombstones, "
+    f"CAST(count(*) FILTER (WHERE record_value IS NOT NULL AND NOT {_IS_OBJECT}) AS BIGINT) AS rejected, "
+    f"max(record_offset) AS max_offset FROM ({_OFFSETS}) GROUP BY topic, kafka_partition"
+)

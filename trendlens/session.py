@@ -8,6 +8,7 @@ Each run takes a fresh sub-folder so reruns never collide.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,15 +34,22 @@ def build_session(app_name: str = "trendlens", master: str | None = None, **conf
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder from ``spark.checkpoint.dir``.
 
-    Raises if the session has none: a machine-local temporary folder would not be
-    visible to other executors and would not survive losing the machine.
+    When none is set and the session runs in local mode (one machine, so a local
+    folder is shared by every executor thread), a fresh temporary folder is set
+    as the checkpoint folder.  On a cluster a missing setting is an error: a
+    machine-local folder would not be visible to other executors and would not
+    survive losing the machine.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    current = spark.sparkContext._jsc.sc().getCheckpointDir()
+    sc = spark.sparkContext
+    current = sc._jsc.sc().getCheckpointDir()
     if current.isDefined():
         return current.get().rstrip("/")
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        return sc._jsc.sc().getCheckpointDir().get().rstrip("/")
     raise RuntimeError(
         "No shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
         "to a location every executor can reach."
