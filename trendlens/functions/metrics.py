@@ -20,10 +20,20 @@ def _check_mode(mode: str) -> None:
         raise ValueError(f"mode must be one of {MODES}, got {mode!r}")
 
 
+def round_to_float(x: Column) -> Column:
+    """Round a number to the nearest 32-bit float, as a double.
+
+    A plain ``cast(cast(x as float) as double)`` is folded by the optimizer into
+    one widening cast, which skips the rounding; ``nanvl`` keeps the float step
+    (a cast from an integer is never NaN, so it returns its first argument).
+    """
+    return F.nanvl(x.cast("float"), F.lit(0.0).cast("float")).cast("double")
+
+
 def _numerator(x: Column, mode: str) -> Column:
     _check_mode(mode)
     if mode == "as_coded":
-        return x.cast("float").cast("double")
+        return round_to_float(x)
     return x.cast("double")
 
 
