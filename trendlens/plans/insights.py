@@ -78,11 +78,20 @@ class InsightInputs:
     def category_totals(self) -> DataFrame:
         return category_totals(self.overall, self.categories, self.mode)
 
-    def persist(self, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> "InsightInputs":
+    def persist(self, level: StorageLevel = StorageLevel.MEMORY_AND_DISK, materialize: bool = False) -> "InsightInputs":
+        """Persist the shared views; with ``materialize`` compute them now, once each.
+
+        Materializing first matters when several rankings then run at the same
+        time: each view is built by one job instead of by every ranking that
+        reaches it first.
+        """
         for name in ("overall", "yearly", "monthly", "channels", "category_totals"):
             df = getattr(self, name).persist(level)
             self.__dict__[name] = df
             self._persisted.append(df)
+        if materialize:
+            for df in self._persisted:
+                df.count()
         return self
 
     def unpersist(self) -> None:
