@@ -15,15 +15,19 @@ batches leaves the table unchanged.
 
 from __future__ import annotations
 
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlens.operators.latest import latest
 from trendlens.operators.prepare import type_snapshots
 from trendlens.schema import RAW_COLUMNS, TYPED_COLUMNS
+from trendlens.plans.sizing import estimated_buckets
+from trendlens.session import shared_dir
 from trendlens.sources import lake
 
-DEFAULT_BUCKETS = 64
+# Target size of one bucket when the table is first created.
+BUCKET_BYTES = 256 * 1024 * 1024
 
 
 def _bucket(buckets: int):
@@ -40,9 +44,22 @@ def read_latest_table(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.parquet(f"{table_path}/rows").select(*TYPED_COLUMNS)
 
 
-def upsert_latest(spark: SparkSession, table_path: str, new_typed: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
+def table_buckets(spark: SparkSession, table_path: str, incoming: DataFrame, buckets: int | None = None) -> int:
+    """The table's bucket count: recorded at creation, sized from the first load's estimated bytes."""
+    layout = f"{table_path}/layout"
+    if _exists(spark, layout):
+        return int(spark.read.parquet(layout).first()["buckets"])
+    if buckets is None:
+        buckets = estimated_buckets(incoming, BUCKET_BYTES)
+    spark.createDataFrame([(buckets,)], "buckets int").coalesce(1).write.mode("errorifexists").parquet(layout)
+    return buckets
+
+
+def upsert_latest(spark: SparkSession, table_path: str, new_typed: DataFrame, buckets: int | None = None) -> None:
     """Merge typed rows into the latest-state table, rewriting only touched buckets."""
-    incoming = latest(new_typed.select(*TYPED_COLUMNS)).withColumn("bucket", _bucket(buckets))
+    shared_dir(spark)
+    n = table_buckets(spark, table_path, new_typed, buckets)
+    incoming = latest(new_typed.select(*TYPED_COLUMNS)).withColumn("bucket", _bucket(n))
     rows_path = f"{table_path}/rows"
     if _exists(spark, rows_path):
         touched = [r[0] for r in incoming.select("bucket").distinct().collect()]
@@ -52,7 +69,7 @@ def upsert_latest(spark: SparkSession, table_path: str, new_typed: DataFrame, bu
         combined = stored.select(*TYPED_COLUMNS, "bucket").unionByName(incoming)
     else:
         combined = incoming
-    merged = latest(combined.drop("bucket")).withColumn("bucket", _bucket(buckets)).checkpoint(eager=True)
+    merged = latest(combined.drop("bucket")).withColumn("bucket", _bucket(n)).checkpoint(eager=True)
     (
         merged.repartition("bucket")
         .write.mode("overwrite")
@@ -83,7 +100,7 @@ def merge_landed(
     table_path: str,
     lake_root: str,
     categories: DataFrame,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
 ) -> list:
     """Upsert every lake snapshot batch not merged before; returns the batches merged now."""
     log_path = f"{table_path}/merged_batches"
