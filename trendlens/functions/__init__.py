@@ -7,6 +7,7 @@ from trendlens.functions.metrics import (
     like_dislike_ratio,
     like_view_ratio,
     user_interaction,
+    with_metrics,
 )
 from trendlens.functions.parsing import (
     parse_count,
@@ -22,6 +23,7 @@ __all__ = [
     "like_dislike_ratio",
     "like_view_ratio",
     "user_interaction",
+    "with_metrics",
     "parse_count",
     "parse_flag",
     "parse_publish_time",

@@ -73,3 +73,17 @@ def comment_view_ratio(comments="comment_count", views="views", mode: str = "doc
 def like_view_ratio(likes="likes", views="views", mode: str = "documented") -> Column:
     """likes / views; NULL when views is 0 or NULL."""
     return F.try_divide(_numerator(_col(likes), mode), _col(views).cast("double"))
+
+
+def with_metrics(df, mode: str = "documented"):
+    """Add the engagement measures to rows with the typed counters and dates."""
+    return df.withColumns(
+        {
+            "user_interaction": user_interaction(),
+            "like_dislike_ratio": like_dislike_ratio(mode=mode),
+            "age_days": age_days(),
+            "avg_daily_views": avg_daily_views(),
+            "comment_view_ratio": comment_view_ratio(mode=mode),
+            "like_view_ratio": like_view_ratio(mode=mode),
+        }
+    )

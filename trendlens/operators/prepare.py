@@ -72,3 +72,9 @@ def comments_enabled(df: DataFrame) -> DataFrame:
 def ratings_enabled(df: DataFrame) -> DataFrame:
     """Rows whose ratings are known to be enabled; NULL flags are dropped too."""
     return df.where(~F.col("ratings_disabled"))
+
+
+def at_least(df: DataFrame, metric, threshold: float) -> DataFrame:
+    """Rows whose ``metric`` is at least ``threshold`` (inclusive); NULL metrics are dropped."""
+    m = F.col(metric) if isinstance(metric, str) else metric
+    return df.where(m >= F.lit(threshold))

@@ -27,7 +27,7 @@ from trendlens.functions.metrics import (
     user_interaction,
 )
 from trendlens.operators.latest import latest
-from trendlens.operators.prepare import comments_enabled, ratings_enabled
+from trendlens.operators.prepare import at_least, comments_enabled, ratings_enabled
 from trendlens.operators.ranking import bottom_k, top_k, top_per_group
 from trendlens.operators.rollups import category_totals, channel_totals
 from trendlens.schema import TOTAL_COLUMNS, TYPED_COLUMNS
@@ -126,14 +126,14 @@ def top_videos_daily_views(inputs: InsightInputs, k: int = DEFAULT_K) -> DataFra
 def top_videos_comment_rate(inputs: InsightInputs, k: int = DEFAULT_K) -> DataFrame:
     """Highest comments per view among videos with comments enabled and at least 5 per 1000 views."""
     rate = comment_view_ratio(mode=inputs.mode)
-    rows = comments_enabled(inputs.overall).where(rate >= MIN_COMMENT_VIEW_RATIO)
+    rows = at_least(comments_enabled(inputs.overall), rate, MIN_COMMENT_VIEW_RATIO)
     return _video_top(rows, "comment_view_ratio", rate, k)
 
 
 def top_videos_like_rate(inputs: InsightInputs, k: int = DEFAULT_K) -> DataFrame:
     """Highest likes per view among videos with ratings enabled and at least 4 likes per 100 views."""
     rate = like_view_ratio(mode=inputs.mode)
-    rows = ratings_enabled(inputs.overall).where(rate >= MIN_LIKE_VIEW_RATIO)
+    rows = at_least(ratings_enabled(inputs.overall), rate, MIN_LIKE_VIEW_RATIO)
     return _video_top(rows, "like_view_ratio", rate, k)
 
 

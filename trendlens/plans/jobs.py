@@ -10,14 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.functions.metrics import (
-    age_days,
-    avg_daily_views,
-    comment_view_ratio,
-    like_dislike_ratio,
-    like_view_ratio,
-    user_interaction,
-)
+from trendlens.functions.metrics import with_metrics
 from trendlens.operators import prepare, sketches
 from trendlens.operators.latest import latest_date_ties as find_latest_date_ties
 from trendlens.plans import documents, insights, report, store
@@ -89,16 +82,7 @@ def latest_date_ties(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def video_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Engagement measures of every latest video row."""
-    rows = load_inputs(spark, data_dir).overall
-    return rows.select(
-        *TYPED_COLUMNS,
-        user_interaction().alias("user_interaction"),
-        like_dislike_ratio().alias("like_dislike_ratio"),
-        age_days().alias("age_days"),
-        avg_daily_views().alias("avg_daily_views"),
-        comment_view_ratio().alias("comment_view_ratio"),
-        like_view_ratio().alias("like_view_ratio"),
-    )
+    return with_metrics(load_inputs(spark, data_dir).overall.select(*TYPED_COLUMNS))
 
 
 # --- totals and sketches --------------------------------------------------------
