@@ -49,6 +49,8 @@ CASES = [
     "top_categories_liked",
     "top_categories_disliked",
     "top_categories_comments",
+    "video_trending_streaks",
+    "category_monthly_share",
 ]
 
 

@@ -267,3 +267,22 @@ STREAM_LANDED_COUNTS = (
     f"CAST(count(*) FILTER (WHERE record_value IS NOT NULL AND NOT {_IS_OBJECT}) AS BIGINT) AS rejected, "
     f"max(record_offset) AS max_offset FROM ({_OFFSETS}) GROUP BY topic, kafka_partition"
 )
+
+# --- trend measures -----------------------------------------------------------------
+
+VIDEO_TRENDING_STREAKS = _with(
+    "SELECT video_id, CAST(row_number() OVER (PARTITION BY video_id ORDER BY min(trending_date)) AS INTEGER) AS streak, "
+    "min(trending_date) AS streak_start, max(trending_date) AS streak_end, CAST(count(*) AS BIGINT) AS days "
+    "FROM (SELECT video_id, trending_date, "
+    "date_diff('day', DATE '1970-01-01', trending_date) - row_number() OVER (PARTITION BY video_id ORDER BY trending_date) AS island "
+    "FROM (SELECT DISTINCT video_id, trending_date FROM typed WHERE trending_date IS NOT NULL)) "
+    "GROUP BY video_id, island"
+)
+
+CATEGORY_MONTHLY_SHARE = _with(
+    "SELECT t.year, t.month, t.category_id, c.category, t.videos, t.views, "
+    "CAST(t.views AS DOUBLE) / nullif(CAST(sum(t.views) OVER (PARTITION BY t.year, t.month) AS DOUBLE), 0) AS share "
+    "FROM (SELECT year, month, category_id, CAST(count(*) AS BIGINT) AS videos, CAST(sum(views) AS BIGINT) AS views "
+    "FROM latest_monthly GROUP BY year, month, category_id) t "
+    "LEFT JOIN trend_categories c ON t.category_id = c.category_id"
+)

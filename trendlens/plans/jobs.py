@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from trendlens.functions.metrics import with_metrics
 from trendlens.operators import prepare, sketches
 from trendlens.operators.latest import latest_date_ties as find_latest_date_ties
-from trendlens.plans import documents, insights, report, store
+from trendlens.plans import documents, insights, report, store, trends
 from trendlens.plans.insights import InsightInputs
 from trendlens.schema import CATEGORY_SCHEMA, RAW_COLUMNS, RAW_SCHEMA, SNAPSHOT_TOPIC, TYPED_COLUMNS
 from trendlens.session import run_dir
@@ -404,3 +404,17 @@ def stream_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_channel_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Channel totals over the streamed latest state after the whole message stream."""
     return latest_state.current_channel_totals(spark, run_latest_state(spark, data_dir))
+
+
+# --- trend measures -----------------------------------------------------------------
+
+
+def video_trending_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of consecutive trending days of every video."""
+    return trends.trending_streaks(load_typed(spark, data_dir)[0])
+
+
+def category_monthly_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's share of the month's latest views."""
+    inputs = load_inputs(spark, data_dir)
+    return trends.category_monthly_share(inputs.monthly, inputs.categories)
