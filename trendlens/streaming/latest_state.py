@@ -9,7 +9,10 @@ its current rows with sign +1.  State lives in the checkpoint and survives a
 restart.
 
 The per-group function only compares dates and offsets; the typed row travels
-through it as JSON text, so values are never converted by pandas.
+through it as JSON text, so values are never converted by pandas.  Before the
+shuffle, each input partition keeps only every video's rows on its greatest day
+there (a map-side reduction), and the per-group function folds its input chunk
+by chunk, so a video with very many rows neither floods one task nor its memory.
 
 Each micro-batch's output is written by batch id: the current rows of changed
 videos go to an update log (the current table is the rows of each video's most
@@ -51,6 +54,7 @@ CHANGE_SCHEMA = T.StructType(
         T.StructField("sign", T.IntegerType(), True),
     ]
 )
+DATED_SCHEMA = T.StructType([f for f in CHANGE_SCHEMA.fields if f.name != "sign"])
 STATE_SCHEMA = T.StructType(
     [T.StructField("day", T.IntegerType(), True), T.StructField("entries", T.StringType(), True)]
 )
@@ -78,21 +82,33 @@ def _changes(video_id, old_day, old, new_day, new) -> pd.DataFrame:
 
 
 def advance_latest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold one batch of a video's rows into its latest-date state."""
-    pdf = pd.concat(list(batches), ignore_index=True)
-    if pdf.empty:
+    """Fold one micro-batch of a video's rows into its latest-date state.
+
+    The rows arrive in chunks and only those on the best day seen so far are
+    kept, so memory is bounded by the rows that can still be output.
+    """
+    best = None
+    arrived: dict = {}
+    for chunk in batches:
+        if chunk.empty:
+            continue
+        top_day = int(chunk["trending_day"].max())
+        if best is None or top_day > best:
+            best, arrived = top_day, {}
+        top = chunk[chunk["trending_day"] == best]
+        for p, o, v in zip(top["kafka_partition"], top["record_offset"], top["payload"]):
+            arrived.setdefault((int(p), int(o)), v)
+    if best is None:
         return
     day, entries = (state.get[0], json.loads(state.get[1])) if state.exists else (None, [])
-    best = int(pdf["trending_day"].max())
     if day is not None and best < day:
         return
-    top = pdf[pdf["trending_day"] == best]
-    arrived = _unique([[int(p), int(o), v] for p, o, v in zip(top["kafka_partition"], top["record_offset"], top["payload"])])
+    fresh = [[p, o, v] for (p, o), v in arrived.items()]
     if day is None or best > day:
-        current = arrived
+        current = fresh
     else:
         known = {(e[0], e[1]) for e in entries}
-        added = [e for e in arrived if (e[0], e[1]) not in known]
+        added = [e for e in fresh if (e[0], e[1]) not in known]
         if not added:
             return
         current = entries + added
@@ -100,6 +116,27 @@ def advance_latest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupStat
     yield _changes(key[0], day, entries, best, current)
 
 
+def keep_local_latest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Within one input partition, keep each video's rows on its greatest day there.
+
+    A row older than another row of the same video can never be that video's
+    latest, so dropping it before the shuffle is safe; a video with very many
+    rows reaches the stateful operator with only its rows on one day per partition.
+    """
+    kept: dict = {}
+    for pdf in batches:
+        for vid, day, p, o, v in zip(
+            pdf["video_id"], pdf["trending_day"], pdf["kafka_partition"], pdf["record_offset"], pdf["payload"]
+        ):
+            best = kept.get(vid)
+            if best is None or day > best[0]:
+                kept[vid] = (day, [(p, o, v)])
+            elif day == best[0]:
+                best[1].append((p, o, v))
+    rows = [(vid, day, p, o, v) for vid, (day, items) in kept.items() for p, o, v in items]
+    yield pd.DataFrame(rows, columns=["video_id", "trending_day", "kafka_partition", "record_offset", "payload"])
+
+
 def typed_messages(messages: DataFrame, categories: DataFrame) -> DataFrame:
     """Landed snapshot messages, typed and named, with their offsets."""
     landed = topics.snapshot_records(topics.classify(messages.where(F.col("topic") == SNAPSHOT_TOPIC)))
@@ -116,7 +153,8 @@ def latest_changes(typed: DataFrame) -> DataFrame:
         "record_offset",
         F.to_json(F.struct(*TYPED_COLUMNS)).alias("payload"),
     )
-    return dated.groupBy("video_id").applyInPandasWithState(
+    reduced = dated.mapInPandas(keep_local_latest, DATED_SCHEMA)
+    return reduced.groupBy("video_id").applyInPandasWithState(
         advance_latest, CHANGE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
     )
 
