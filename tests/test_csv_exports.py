@@ -6,6 +6,7 @@ import os
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from trendlens.sources import csv_exports, lake
 from trendlens.sources.spool import read_spool
@@ -94,3 +95,16 @@ def test_batch_spool_read_matches_pattern(spark, scratch_dir):
     _write(scratch_dir, "trending_x.csv.partial", "video_id\nv2\n")
     names = [r.file_name for r in read_spool(spark, scratch_dir).collect()]
     assert names == ["trending_x.csv"]
+
+
+def test_topic_record_round_trip(spark, data_root):
+    from trendlens.schema import RAW_COLUMNS
+    from trendlens.sources import topics
+
+    raw = spark.read.parquet(f"{data_root}/odd/trend_snapshots.parquet").select(*RAW_COLUMNS)
+    msgs = topics.to_records(raw, "trending_snapshots", "video_id").select(
+        "topic", F.lit(0).alias("kafka_partition"), F.monotonically_increasing_id().alias("record_offset"),
+        "record_key", "record_value",
+    )
+    back = topics.snapshot_records(topics.classify(msgs)).select(*RAW_COLUMNS)
+    assert back.exceptAll(raw).count() == 0 and raw.exceptAll(back).count() == 0
