@@ -88,6 +88,9 @@ def test_spool_stream_restart_adds_no_duplicates(spark, scratch_dir):
         counts.append(lake.read_dataset(spark, root, lake.SNAPSHOTS, lake.LAKE_SNAPSHOT_SCHEMA).count())
     assert counts == [4, 4, 5]
     assert os.path.exists(os.path.join(spool, "notes.txt"))
+    # Spark archives a batch's files once a later batch commits.
+    archived = [f for _, _, files in os.walk(f"{scratch_dir}/archive") for f in files]
+    assert archived == ["trending_a.csv"] and not os.path.exists(os.path.join(spool, "trending_a.csv"))
 
 
 def test_batch_spool_read_matches_pattern(spark, scratch_dir):
