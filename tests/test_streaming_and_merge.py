@@ -58,3 +58,32 @@ def test_upsert_semantics(spark, scratch_dir):
         ("c", "2019-01-03", 8),
         ("d", "2019-01-01", 1),
     ]
+
+
+def test_state_in_several_batches_with_compaction(spark, data_root, scratch_dir):
+    import os
+
+    import pyarrow.parquet as pq
+
+    from trendlens.schema import TOPIC_SCHEMA
+    from trendlens.sources import topics
+
+    # Split the stored messages into four files read one per micro-batch.
+    table = pq.read_table(f"{data_root}/odd/topic_records.parquet")
+    folder = f"{scratch_dir}/messages"
+    os.makedirs(folder)
+    step = (table.num_rows + 3) // 4
+    for i in range(4):
+        pq.write_table(table.slice(i * step, step), f"{folder}/part-{i}.parquet")
+    stream = spark.readStream.schema(TOPIC_SCHEMA).option("maxFilesPerTrigger", 1).parquet(folder)
+    cats = jobs.read_categories(spark, f"{data_root}/odd")
+    out = f"{scratch_dir}/state"
+    latest_state.start_latest_state(stream, cats, out, f"{scratch_dir}/ck", compact_every=2).awaitTermination()
+    assert os.path.isdir(f"{out}/{latest_state.COMPACTED}")
+    raw = topics.snapshot_records(topics.classify(spark.read.parquet(folder)).dropDuplicates(topics.MESSAGE_KEY))
+    expected = latest(type_snapshots(raw, cats))
+    got = latest_state.current_latest(spark, out)
+    assert expected.exceptAll(got).count() == 0 and got.exceptAll(expected).count() == 0
+    want_totals = channel_totals(expected)
+    got_totals = latest_state.current_channel_totals(spark, out)
+    assert want_totals.exceptAll(got_totals).count() == 0 and got_totals.exceptAll(want_totals).count() == 0

@@ -60,8 +60,13 @@ STATE_SCHEMA = T.StructType(
 )
 
 UPDATES = "latest_updates"
+COMPACTED = "latest_compacted"
 CHANNEL_TOTALS = "channel_totals_versions"
 
+# Every this many batches the current rows are written out whole, so reading the
+# current table touches one compacted copy plus the updates after it.
+COMPACT_EVERY = 20
+
 _MEASURES = ["views", "likes", "dislikes", "comment_count"]
 
 
@@ -205,13 +210,15 @@ def fold_totals(previous: DataFrame | None, deltas: DataFrame) -> DataFrame:
     return merged.where(F.col("videos") > 0)
 
 
-def write_state_batch(changes: DataFrame, batch_id: int, root: str) -> None:
+def write_state_batch(changes: DataFrame, batch_id: int, root: str, compact_every: int = COMPACT_EVERY) -> None:
     """Write one batch: current rows of changed videos, and the next totals version."""
     spark = changes.sparkSession
     changes.persist()
     try:
         current = changes.where(F.col("sign") == 1).drop("sign")
         current.write.mode("overwrite").parquet(f"{root}/{UPDATES}/batch={batch_id}")
+        if compact_every and batch_id % compact_every == compact_every - 1:
+            compact_latest(spark, root, batch_id)
         earlier = [v for v in _versions(spark, f"{root}/{CHANNEL_TOTALS}") if v < batch_id]
         previous = spark.read.parquet(f"{root}/{CHANNEL_TOTALS}/batch={earlier[-1]}") if earlier else None
         fold_totals(previous, channel_deltas(changes)).write.mode("overwrite").parquet(
@@ -228,12 +235,13 @@ def start_latest_state(
     checkpoint: str,
     available_now: bool = True,
     processing_time: str | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Start the latest-state query over a stream of topic messages; returns it running."""
     changes = latest_changes(typed_messages(messages, categories))
     writer = (
         changes.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: write_state_batch(batch, batch_id, root))
+        .foreachBatch(lambda batch, batch_id: write_state_batch(batch, batch_id, root, compact_every))
         .option("checkpointLocation", checkpoint)
     )
     if available_now:
@@ -243,15 +251,40 @@ def start_latest_state(
     return writer.start()
 
 
+def _current_rows(spark: SparkSession, root: str, upto: int | None = None) -> DataFrame | None:
+    """Current rows in update-log form, from the newest compacted copy and the updates after it."""
+    log_path = f"{root}/{UPDATES}"
+    updates = [v for v in _versions(spark, log_path) if upto is None or v <= upto]
+    compacted = [v for v in _versions(spark, f"{root}/{COMPACTED}") if upto is None or v <= upto]
+    parts = []
+    since = compacted[-1] if compacted else -1
+    if compacted:
+        parts.append(spark.read.parquet(f"{root}/{COMPACTED}/batch={since}").withColumn("batch", F.lit(since)))
+    newer = [v for v in updates if v > since]
+    if newer:
+        log = spark.read.option("basePath", log_path).parquet(log_path)
+        parts.append(log.where(F.col("batch").between(newer[0], newer[-1])))
+    if not parts:
+        return None
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    last = rows.groupBy("video_id").agg(F.max("batch").alias("_batch")).withColumnRenamed("video_id", "_video_id")
+    cond = (rows["video_id"] == last["_video_id"]) & (rows["batch"] == last["_batch"])
+    return rows.join(last, cond, "left_semi").drop("batch")
+
+
+def compact_latest(spark: SparkSession, root: str, upto: int) -> None:
+    """Write the current rows as of batch ``upto`` whole, as a compacted copy."""
+    rows = _current_rows(spark, root, upto)
+    if rows is not None:
+        rows.write.mode("overwrite").parquet(f"{root}/{COMPACTED}/batch={upto}")
+
+
 def current_latest(spark: SparkSession, root: str) -> DataFrame:
     """The latest-state table: every video's rows from its most recent update."""
-    path = f"{root}/{UPDATES}"
-    if not _versions(spark, path):
+    rows = _current_rows(spark, root)
+    if rows is None:
         return spark.createDataFrame([], TYPED_SCHEMA)
-    log = spark.read.option("basePath", path).parquet(path)
-    last = log.groupBy("video_id").agg(F.max("batch").alias("_batch")).withColumnRenamed("video_id", "_video_id")
-    cond = (log["video_id"] == last["_video_id"]) & (log["batch"] == last["_batch"])
-    return _decoded(log.join(last, cond, "left_semi").withColumn("sign", F.lit(1))).select(*TYPED_COLUMNS)
+    return _decoded(rows.withColumn("sign", F.lit(1))).select(*TYPED_COLUMNS)
 
 
 def current_channel_totals(spark: SparkSession, root: str, mode: str = "documented") -> DataFrame:
