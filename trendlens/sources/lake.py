@@ -65,7 +65,11 @@ def write_batch(
     fmt: str = "parquet",
     records_per_file: int | None = None,
 ) -> None:
-    """Write one batch into its own folder, replacing any earlier attempt at it."""
+    """Write one batch into its own folder, replacing any earlier attempt at the same batch.
+
+    The folder is named by the batch id, so the only output ever replaced is what
+    an earlier attempt of this very batch wrote.
+    """
     writer = df.write.mode("overwrite").format(resolve_format(df.sparkSession, fmt))
     if fmt == "avro":
         writer = writer.option("compression", "snappy")
