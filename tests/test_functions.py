@@ -3,6 +3,8 @@
 import datetime
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from trendlens.functions import (
@@ -90,3 +92,18 @@ def test_metrics_nulls_and_zero_division(spark):
 def test_user_interaction_overflow_is_null(spark):
     df = spark.createDataFrame([(2**62, 2**62, 2**62, 0)], "views bigint, likes bigint, dislikes bigint, comment_count bigint")
     assert df.select(user_interaction()).first()[0] is None
+
+
+@settings(max_examples=30, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(
+        st.tuples(st.one_of(st.none(), st.integers(0, 2**40)), st.one_of(st.none(), st.integers(0, 2**40))),
+        min_size=1,
+        max_size=20,
+    )
+)
+def test_ratio_stays_within_bounds(spark, pairs):
+    df = spark.createDataFrame(pairs, "likes bigint, dislikes bigint")
+    for mode in ("documented", "as_coded"):
+        for (value,) in df.select(like_dislike_ratio(mode=mode)).collect():
+            assert -1.0 <= value <= 1.0
