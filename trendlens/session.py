@@ -44,12 +44,12 @@ def shared_dir(spark: SparkSession) -> str:
     if configured:
         return configured.rstrip("/")
     sc = spark.sparkContext
-    current = sc._jsc.sc().getCheckpointDir()
-    if current.isDefined():
-        return current.get().rstrip("/")
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
     if sc.master.startswith("local"):
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
-        return sc._jsc.sc().getCheckpointDir().get().rstrip("/")
+        return sc.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "No shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
         "to a location every executor can reach."
