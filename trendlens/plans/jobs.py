@@ -126,90 +126,112 @@ def approx_views_quantiles_per_category(spark: SparkSession, data_dir: str) -> D
 
 
 def top_videos_interaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Highest views + likes + dislikes + comments at the latest snapshot."""
     return insights.top_videos_interaction(load_inputs(spark, data_dir))
 
 
 def bottom_videos_interaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lowest user interaction at the latest snapshot; NULL interaction comes last."""
     return insights.bottom_videos_interaction(load_inputs(spark, data_dir))
 
 
 def top_videos_daily_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most views per day between publication and the latest trending date."""
     return insights.top_videos_daily_views(load_inputs(spark, data_dir))
 
 
 def top_videos_comment_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Highest comments per view among videos with comments enabled and at least 5 per 1000 views."""
     return insights.top_videos_comment_rate(load_inputs(spark, data_dir))
 
 
 def top_videos_like_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Highest likes per view among videos with ratings enabled and at least 4 likes per 100 views."""
     return insights.top_videos_like_rate(load_inputs(spark, data_dir))
 
 
 def category_year_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top videos of each category in each year by views."""
     return insights.category_year_views(load_inputs(spark, data_dir))
 
 
 def category_year_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top videos of each category in each year by comments, comments enabled."""
     return insights.category_year_comments(load_inputs(spark, data_dir))
 
 
 def category_year_likes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top videos of each category in each year by likes, ratings enabled."""
     return insights.category_year_likes(load_inputs(spark, data_dir))
 
 
 def category_year_interaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top videos of each category in each year by user interaction."""
     return insights.category_year_interaction(load_inputs(spark, data_dir))
 
 
 def month_most_liked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top videos of each month by like-dislike ratio, more likes first on equal ratio."""
     return insights.month_most_liked(load_inputs(spark, data_dir))
 
 
 def month_most_disliked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top videos of each month by lowest like-dislike ratio, more dislikes first on equal ratio."""
     return insights.month_most_disliked(load_inputs(spark, data_dir))
 
 
 def category_month_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top videos of each category in each month by views."""
     return insights.category_month_views(load_inputs(spark, data_dir))
 
 
 def category_month_likes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top videos of each category in each month by likes, ratings enabled."""
     return insights.category_month_likes(load_inputs(spark, data_dir))
 
 
 def category_month_dislikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top videos of each category in each month by dislikes, ratings enabled."""
     return insights.category_month_dislikes(load_inputs(spark, data_dir))
 
 
 def top_channels_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Channels with the most total views."""
     return insights.top_channels_views(load_inputs(spark, data_dir))
 
 
 def top_channels_liked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Channels with the highest like-dislike ratio of summed likes and dislikes."""
     return insights.top_channels_liked(load_inputs(spark, data_dir))
 
 
 def top_channels_disliked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Channels with the lowest like-dislike ratio of summed likes and dislikes."""
     return insights.top_channels_disliked(load_inputs(spark, data_dir))
 
 
 def top_channels_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Channels with the most total comments."""
     return insights.top_channels_comments(load_inputs(spark, data_dir))
 
 
 def top_categories_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories with the most total views."""
     return insights.top_categories_views(load_inputs(spark, data_dir))
 
 
 def top_categories_liked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories with the highest like-dislike ratio of summed likes and dislikes."""
     return insights.top_categories_liked(load_inputs(spark, data_dir))
 
 
 def top_categories_disliked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories with the lowest like-dislike ratio of summed likes and dislikes."""
     return insights.top_categories_disliked(load_inputs(spark, data_dir))
 
 
 def top_categories_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories with the most total comments."""
     return insights.top_categories_comments(load_inputs(spark, data_dir))
 
 
@@ -217,38 +239,47 @@ def top_categories_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_year_views_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top videos of each category in each year by views, in the original job's reading."""
     return insights.category_year_views(load_inputs(spark, data_dir, "as_coded"))
 
 
 def category_year_comments_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top videos of each category in each year by comments, comments enabled, in the original job's reading."""
     return insights.category_year_comments(load_inputs(spark, data_dir, "as_coded"))
 
 
 def category_year_likes_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top videos of each category in each year by likes, ratings enabled, in the original job's reading."""
     return insights.category_year_likes(load_inputs(spark, data_dir, "as_coded"))
 
 
 def category_year_interaction_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top videos of each category in each year by user interaction, in the original job's reading."""
     return insights.category_year_interaction(load_inputs(spark, data_dir, "as_coded"))
 
 
 def month_most_liked_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top videos of each month by like-dislike ratio, more likes first on equal ratio, in the original job's reading."""
     return insights.month_most_liked(load_inputs(spark, data_dir, "as_coded"))
 
 
 def month_most_disliked_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top videos of each month by lowest like-dislike ratio, more dislikes first on equal ratio, in the original job's reading."""
     return insights.month_most_disliked(load_inputs(spark, data_dir, "as_coded"))
 
 
 def category_month_views_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top videos of each category in each month by views, in the original job's reading."""
     return insights.category_month_views(load_inputs(spark, data_dir, "as_coded"))
 
 
 def category_month_likes_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top videos of each category in each month by likes, ratings enabled, in the original job's reading."""
     return insights.category_month_likes(load_inputs(spark, data_dir, "as_coded"))
 
 
 def category_month_dislikes_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top videos of each category in each month by dislikes, ratings enabled, in the original job's reading."""
     return insights.category_month_dislikes(load_inputs(spark, data_dir, "as_coded"))
 
 

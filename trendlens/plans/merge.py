@@ -24,7 +24,7 @@ from trendlens.operators.prepare import type_snapshots
 from trendlens.schema import RAW_COLUMNS, TYPED_COLUMNS
 from trendlens.plans.sizing import estimated_buckets
 from trendlens.session import shared_dir
-from trendlens.sources import lake
+from trendlens.sources import files, lake
 
 # Target size of one bucket when the table is first created.
 BUCKET_BYTES = 256 * 1024 * 1024
@@ -34,11 +34,6 @@ def _bucket(buckets: int):
     return F.pmod(F.xxhash64("video_id"), F.lit(buckets)).cast("int")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
-
-
 def read_latest_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The stored latest rows in the typed columns."""
     return spark.read.parquet(f"{table_path}/rows").select(*TYPED_COLUMNS)
@@ -47,7 +42,7 @@ def read_latest_table(spark: SparkSession, table_path: str) -> DataFrame:
 def table_buckets(spark: SparkSession, table_path: str, incoming: DataFrame, buckets: int | None = None) -> int:
     """The table's bucket count: recorded at creation, sized from the first load's estimated bytes."""
     layout = f"{table_path}/layout"
-    if _exists(spark, layout):
+    if files.exists(spark, layout):
         return int(spark.read.parquet(layout).first()["buckets"])
     if buckets is None:
         buckets = estimated_buckets(incoming, BUCKET_BYTES)
@@ -61,7 +56,7 @@ def upsert_latest(spark: SparkSession, table_path: str, new_typed: DataFrame, bu
     n = table_buckets(spark, table_path, new_typed, buckets)
     incoming = latest(new_typed.select(*TYPED_COLUMNS)).withColumn("bucket", _bucket(n))
     rows_path = f"{table_path}/rows"
-    if _exists(spark, rows_path):
+    if files.exists(spark, rows_path):
         touched = [r[0] for r in incoming.select("bucket").distinct().collect()]
         if not touched:
             return
@@ -81,18 +76,12 @@ def upsert_latest(spark: SparkSession, table_path: str, new_typed: DataFrame, bu
 
 def _landed_batches(spark: SparkSession, lake_root: str) -> list:
     base = lake.dataset_path(lake_root, lake.SNAPSHOTS)
-    if not _exists(spark, base):
-        return []
-    jvm = spark._jvm
-    fs = jvm.org.apache.hadoop.fs.Path(base).getFileSystem(spark._jsc.hadoopConfiguration())
-    found = []
-    for src in fs.listStatus(jvm.org.apache.hadoop.fs.Path(base)):
-        if not src.isDirectory() or not src.getPath().getName().startswith("source="):
-            continue
-        for b in fs.listStatus(src.getPath()):
-            if b.isDirectory() and b.getPath().getName().startswith("batch="):
-                found.append(f"{src.getPath().getName()}/{b.getPath().getName()}")
-    return sorted(found)
+    return [
+        f"{src}/batch={b}"
+        for src in files.subfolders(spark, base)
+        if src.startswith("source=")
+        for b in files.batch_ids(spark, f"{base}/{src}")
+    ]
 
 
 def merge_landed(
@@ -105,7 +94,7 @@ def merge_landed(
     """Upsert every lake snapshot batch not merged before; returns the batches merged now."""
     log_path = f"{table_path}/merged_batches"
     done = set()
-    if _exists(spark, log_path):
+    if files.exists(spark, log_path):
         done = {r[0] for r in spark.read.parquet(log_path).collect()}
     pending = [b for b in _landed_batches(spark, lake_root) if b not in done]
     if not pending:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from trendlens.schema import RAW_SCHEMA
+from trendlens.sources import files
 
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
 
@@ -83,9 +84,7 @@ def read_dataset(
 ) -> DataFrame:
     """All batches of a dataset, in ``schema``'s columns; empty when nothing has landed."""
     path = dataset_path(lake_root, dataset)
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jpath):
+    if not files.exists(spark, path):
         return spark.createDataFrame([], schema)
     df = spark.read.format(resolve_format(spark, fmt)).option("basePath", path).load(path)
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -39,7 +39,7 @@ from trendlens.functions.metrics import like_dislike_ratio
 from trendlens.operators.joins import with_category
 from trendlens.operators.prepare import normalize
 from trendlens.schema import SNAPSHOT_TOPIC, TYPED_COLUMNS, TYPED_SCHEMA
-from trendlens.sources import topics
+from trendlens.sources import files, topics
 
 # The per-video function runs inside Python tasks; ship it with the task.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -181,19 +181,6 @@ def channel_deltas(changes: DataFrame) -> DataFrame:
     return rows.groupBy("channel_title").agg(*aggs)
 
 
-def _versions(spark: SparkSession, path: str) -> list:
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jpath):
-        return []
-    out = []
-    for status in fs.listStatus(jpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("batch="):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
-
-
 def fold_totals(previous: DataFrame | None, deltas: DataFrame) -> DataFrame:
     """Add per-channel deltas to the previous totals; channels left with no rows drop out."""
     if previous is None:
@@ -219,7 +206,7 @@ def write_state_batch(changes: DataFrame, batch_id: int, root: str, compact_ever
         current.write.mode("overwrite").parquet(f"{root}/{UPDATES}/batch={batch_id}")
         if compact_every and batch_id % compact_every == compact_every - 1:
             compact_latest(spark, root, batch_id)
-        earlier = [v for v in _versions(spark, f"{root}/{CHANNEL_TOTALS}") if v < batch_id]
+        earlier = [v for v in files.batch_ids(spark, f"{root}/{CHANNEL_TOTALS}") if v < batch_id]
         previous = spark.read.parquet(f"{root}/{CHANNEL_TOTALS}/batch={earlier[-1]}") if earlier else None
         fold_totals(previous, channel_deltas(changes)).write.mode("overwrite").parquet(
             f"{root}/{CHANNEL_TOTALS}/batch={batch_id}"
@@ -254,8 +241,8 @@ def start_latest_state(
 def _current_rows(spark: SparkSession, root: str, upto: int | None = None) -> DataFrame | None:
     """Current rows in update-log form, from the newest compacted copy and the updates after it."""
     log_path = f"{root}/{UPDATES}"
-    updates = [v for v in _versions(spark, log_path) if upto is None or v <= upto]
-    compacted = [v for v in _versions(spark, f"{root}/{COMPACTED}") if upto is None or v <= upto]
+    updates = [v for v in files.batch_ids(spark, log_path) if upto is None or v <= upto]
+    compacted = [v for v in files.batch_ids(spark, f"{root}/{COMPACTED}") if upto is None or v <= upto]
     parts = []
     since = compacted[-1] if compacted else -1
     if compacted:
@@ -289,7 +276,7 @@ def current_latest(spark: SparkSession, root: str) -> DataFrame:
 
 def current_channel_totals(spark: SparkSession, root: str, mode: str = "documented") -> DataFrame:
     """The newest channel totals version, in the report's totals columns."""
-    versions = _versions(spark, f"{root}/{CHANNEL_TOTALS}")
+    versions = files.batch_ids(spark, f"{root}/{CHANNEL_TOTALS}")
     schema = "channel_title string, total_videos bigint, total_views bigint, total_likes bigint, " \
         "total_dislikes bigint, total_comment_count bigint, like_dislike_ratio double"
     if not versions:
