@@ -51,6 +51,7 @@ CASES = [
     "top_categories_comments",
     "video_trending_streaks",
     "category_monthly_share",
+    "channel_daily_gain",
 ]
 
 

@@ -286,3 +286,15 @@ CATEGORY_MONTHLY_SHARE = _with(
     "FROM latest_monthly GROUP BY year, month, category_id) t "
     "LEFT JOIN trend_categories c ON t.category_id = c.category_id"
 )
+
+CHANNEL_DAILY_GAIN = _with(
+    "SELECT channel_title, trending_date, CAST(count(*) AS BIGINT) AS videos, "
+    "CAST(count(*) FILTER (WHERE first_day) AS BIGINT) AS new_videos, "
+    "CAST(sum(views - previous) AS BIGINT) AS views_gained "
+    "FROM (SELECT channel_title, trending_date, views, "
+    "lag(views) OVER (PARTITION BY video_id, channel_title ORDER BY trending_date) AS previous, "
+    "row_number() OVER (PARTITION BY video_id, channel_title ORDER BY trending_date) = 1 AS first_day "
+    "FROM (SELECT video_id, channel_title, trending_date, max(views) AS views FROM typed "
+    "WHERE trending_date IS NOT NULL GROUP BY video_id, channel_title, trending_date)) "
+    "GROUP BY channel_title, trending_date"
+)

@@ -449,3 +449,8 @@ def category_monthly_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's share of the month's latest views."""
     inputs = load_inputs(spark, data_dir)
     return trends.category_monthly_share(inputs.monthly, inputs.categories)
+
+
+def channel_daily_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per channel and trending day, views its videos gained since their previous snapshot."""
+    return trends.channel_daily_gain(load_typed(spark, data_dir)[0])

@@ -7,6 +7,9 @@
 * Monthly category share: each category's part of a month's views, over the
   videos' latest snapshots of that month.  The window runs over per-category
   totals, a handful of rows per month.
+* Channel daily gain: views a channel's videos gained since their previous
+  trending day, per day, with the same one-row-per-day reduction before the
+  per-video window.
 """
 
 from __future__ import annotations
@@ -49,3 +52,27 @@ def category_monthly_share(monthly_latest: DataFrame, categories: DataFrame) ->
     )
     named = with_category(shared, categories)
     return named.select("year", "month", "category_id", "category", "videos", "views", "share")
+
+
+def channel_daily_gain(typed: DataFrame) -> DataFrame:
+    """Per channel and trending day: videos on the list, new videos, and views gained.
+
+    A video's gain on a day is its views that day minus its views on its previous
+    trending day (counters are running totals); a video's first day counts as new
+    and adds no gain.  Each (video, channel, day) is first reduced to its greatest
+    view count, so the per-video window holds one row per calendar day.
+    """
+    daily = (
+        typed.where(F.col("trending_date").isNotNull())
+        .groupBy("video_id", "channel_title", "trending_date")
+        .agg(F.max("views").alias("views"))
+    )
+    by_day = Window.partitionBy("video_id", "channel_title").orderBy("trending_date")
+    with_prev = daily.withColumn("_previous", F.lag("views").over(by_day)).withColumn(
+        "_first", F.row_number().over(by_day) == 1
+    )
+    return with_prev.groupBy("channel_title", "trending_date").agg(
+        F.count(F.lit(1)).cast("bigint").alias("videos"),
+        F.count(F.when(F.col("_first"), 1)).cast("bigint").alias("new_videos"),
+        F.try_sum(F.try_subtract(F.col("views"), F.col("_previous"))).alias("views_gained"),
+    )
