@@ -33,11 +33,22 @@ def with_period(df: DataFrame, grain: str) -> DataFrame:
 
 def _latest_rows(df: DataFrame, keys: list) -> DataFrame:
     dated = df.where(F.col("trending_date").isNotNull())
-    last = dated.groupBy(*keys).agg(F.max("trending_date").alias("_last_date")).select(
+    present = dated.where(F.col("video_id").isNotNull())
+    last = present.groupBy(*keys).agg(F.max("trending_date").alias("_last_date")).select(
         F.col("video_id").alias("_video_id"), "_last_date"
     )
-    cond = (dated["video_id"] == last["_video_id"]) & (dated["trending_date"] == last["_last_date"])
-    return dated.join(last, on=cond, how="left_semi")
+    cond = (present["video_id"] == last["_video_id"]) & (present["trending_date"] == last["_last_date"])
+    kept = present.join(last, on=cond, how="left_semi")
+    # A NULL id is a group of its own.  Those rows take a separate branch so the
+    # main join keeps plain equality keys (and any bucketing on them); the
+    # IS NULL filter reaches the scan, where row groups without NULLs are skipped.
+    missing = dated.where(F.col("video_id").isNull())
+    period = [k for k in keys if k != "video_id"]
+    missing_last = missing.groupBy(*period).agg(F.max("trending_date").alias("_last_date"))
+    mcond = missing["trending_date"] == missing_last["_last_date"]
+    for k in period:
+        mcond = mcond & (missing[k] == missing_last[k])
+    return kept.unionByName(missing.join(missing_last, on=mcond, how="left_semi"))
 
 
 def latest(df: DataFrame, grain: str = "overall", mode: str = "documented") -> DataFrame:
