@@ -255,7 +255,7 @@ def _current_rows(spark: SparkSession, root: str, upto: int | None = None) -> Da
         return None
     rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     last = rows.groupBy("video_id").agg(F.max("batch").alias("_batch")).withColumnRenamed("video_id", "_video_id")
-    cond = (rows["video_id"] == last["_video_id"]) & (rows["batch"] == last["_batch"])
+    cond = rows["video_id"].eqNullSafe(last["_video_id"]) & (rows["batch"] == last["_batch"])
     return rows.join(last, cond, "left_semi").drop("batch")
 
 
