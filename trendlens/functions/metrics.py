@@ -1,7 +1,7 @@
 """Engagement metrics as Column expressions.
 
 ``mode="documented"`` computes every ratio in double precision.  ``mode="as_coded"``
-reproduces the original job, whose ratio numerators passed through a 32-bit float
+is the legacy reading, whose ratio numerators pass through a 32-bit float
 before the division and so lose digits above 2**24.
 """
 

@@ -57,7 +57,7 @@ def latest(df: DataFrame, grain: str = "overall", mode: str = "documented") -> D
     ``grain="year"`` adds ``year``; ``grain="month"`` adds ``year`` and ``month``.
     With ``mode="as_coded"`` the monthly rows are the yearly latest rows with a
     month added, so a video counts only in its last trending month of each year
-    (the original job's reading).  Rows with a NULL trending date never count.
+    (the legacy reading).  Rows with a NULL trending date never count.
     """
     if grain not in GRAINS:
         raise ValueError(f"grain must be one of {GRAINS}, got {grain!r}")

@@ -4,10 +4,10 @@ Every ranking reads one of the shared views in :class:`InsightInputs`: the lates
 row per video (overall, per year, per month) or the channel and category totals.
 
 ``mode="documented"`` follows the written specification of the report.
-``mode="as_coded"`` reproduces the original job's readings, which differ in three
-ways: per-period category rankings group by category only (all years or months
-compete in one group), monthly rows come from the yearly latest rows, and ratio
-numerators are rounded to a 32-bit float before dividing.
+``mode="as_coded"`` is the legacy reading behind results published earlier. It
+differs in three ways: per-period category rankings group by category only (all
+years or months compete in one group), monthly rows come from the yearly latest
+rows, and ratio numerators are rounded to a 32-bit float before dividing.
 """
 
 from __future__ import annotations

@@ -235,51 +235,51 @@ def top_categories_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.top_categories_comments(load_inputs(spark, data_dir))
 
 
-# --- rankings, the original job's reading ------------------------------------------
+# --- rankings, the legacy reading ---------------------------------------------------
 
 
 def category_year_views_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top videos of each category in each year by views, in the original job's reading."""
+    """Top videos of each category in each year by views, in the legacy reading."""
     return insights.category_year_views(load_inputs(spark, data_dir, "as_coded"))
 
 
 def category_year_comments_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top videos of each category in each year by comments, comments enabled, in the original job's reading."""
+    """Top videos of each category in each year by comments, comments enabled, in the legacy reading."""
     return insights.category_year_comments(load_inputs(spark, data_dir, "as_coded"))
 
 
 def category_year_likes_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top videos of each category in each year by likes, ratings enabled, in the original job's reading."""
+    """Top videos of each category in each year by likes, ratings enabled, in the legacy reading."""
     return insights.category_year_likes(load_inputs(spark, data_dir, "as_coded"))
 
 
 def category_year_interaction_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top videos of each category in each year by user interaction, in the original job's reading."""
+    """Top videos of each category in each year by user interaction, in the legacy reading."""
     return insights.category_year_interaction(load_inputs(spark, data_dir, "as_coded"))
 
 
 def month_most_liked_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top videos of each month by like-dislike ratio, more likes first on equal ratio, in the original job's reading."""
+    """Top videos of each month by like-dislike ratio, more likes first on equal ratio, in the legacy reading."""
     return insights.month_most_liked(load_inputs(spark, data_dir, "as_coded"))
 
 
 def month_most_disliked_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top videos of each month by lowest like-dislike ratio, more dislikes first on equal ratio, in the original job's reading."""
+    """Top videos of each month by lowest like-dislike ratio, more dislikes first on equal ratio, in the legacy reading."""
     return insights.month_most_disliked(load_inputs(spark, data_dir, "as_coded"))
 
 
 def category_month_views_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top videos of each category in each month by views, in the original job's reading."""
+    """Top videos of each category in each month by views, in the legacy reading."""
     return insights.category_month_views(load_inputs(spark, data_dir, "as_coded"))
 
 
 def category_month_likes_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top videos of each category in each month by likes, ratings enabled, in the original job's reading."""
+    """Top videos of each category in each month by likes, ratings enabled, in the legacy reading."""
     return insights.category_month_likes(load_inputs(spark, data_dir, "as_coded"))
 
 
 def category_month_dislikes_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top videos of each category in each month by dislikes, ratings enabled, in the original job's reading."""
+    """Top videos of each category in each month by dislikes, ratings enabled, in the legacy reading."""
     return insights.category_month_dislikes(load_inputs(spark, data_dir, "as_coded"))
 
 
@@ -321,7 +321,7 @@ def insight_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def insight_report_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole report in the original job's reading."""
+    """The whole report in the legacy reading."""
     return _report_job(spark, data_dir, "as_coded")
 
 
