@@ -52,6 +52,7 @@ CASES = [
     "video_trending_streaks",
     "category_monthly_share",
     "channel_daily_gain",
+    "channel_monthly_momentum",
 ]
 
 

@@ -298,3 +298,11 @@ CHANNEL_DAILY_GAIN = _with(
     "WHERE trending_date IS NOT NULL GROUP BY video_id, channel_title, trending_date)) "
     "GROUP BY channel_title, trending_date"
 )
+
+CHANNEL_MONTHLY_MOMENTUM = (
+    "WITH daily AS (" + CHANNEL_DAILY_GAIN + ") "
+    "SELECT * FROM (SELECT *, CAST(rank() OVER (PARTITION BY year, month ORDER BY views_gained DESC NULLS LAST) AS INTEGER) AS rank "
+    "FROM (SELECT CAST(year(trending_date) AS INTEGER) AS year, CAST(month(trending_date) AS INTEGER) AS month, channel_title, "
+    "CAST(sum(views_gained) AS BIGINT) AS views_gained, CAST(sum(new_videos) AS BIGINT) AS new_videos "
+    "FROM daily GROUP BY 1, 2, 3)) WHERE rank <= 3"
+)

@@ -454,3 +454,8 @@ def category_monthly_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def channel_daily_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per channel and trending day, views its videos gained since their previous snapshot."""
     return trends.channel_daily_gain(load_typed(spark, data_dir)[0])
+
+
+def channel_monthly_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three channels with the most views gained in each month."""
+    return trends.channel_monthly_momentum(trends.channel_daily_gain(load_typed(spark, data_dir)[0]))

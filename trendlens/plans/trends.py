@@ -9,7 +9,7 @@
   totals, a handful of rows per month.
 * Channel daily gain: views a channel's videos gained since their previous
   trending day, per day, with the same one-row-per-day reduction before the
-  per-video window.
+  per-video window; and the channels with the most views gained in each month.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlens.operators.joins import with_category
+from trendlens.operators.ranking import top_per_group
 
 
 def trending_streaks(typed: DataFrame) -> DataFrame:
@@ -76,3 +77,17 @@ def channel_daily_gain(typed: DataFrame) -> DataFrame:
         F.count(F.when(F.col("_first"), 1)).cast("bigint").alias("new_videos"),
         F.try_sum(F.try_subtract(F.col("views"), F.col("_previous"))).alias("views_gained"),
     )
+
+
+def channel_monthly_momentum(daily_gain: DataFrame, k: int = 3) -> DataFrame:
+    """Top ``k`` channels of each month by views gained that month (SQL RANK, ties kept)."""
+    monthly = (
+        daily_gain.withColumn("year", F.year("trending_date"))
+        .withColumn("month", F.month("trending_date"))
+        .groupBy("year", "month", "channel_title")
+        .agg(
+            F.try_sum("views_gained").alias("views_gained"),
+            F.sum("new_videos").cast("bigint").alias("new_videos"),
+        )
+    )
+    return top_per_group(monthly, ["year", "month"], [("views_gained", True)], k)
