@@ -53,6 +53,7 @@ CASES = [
     "category_monthly_share",
     "channel_daily_gain",
     "channel_monthly_momentum",
+    "category_top_tags",
 ]
 
 

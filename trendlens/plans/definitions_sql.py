@@ -306,3 +306,14 @@ CHANNEL_MONTHLY_MOMENTUM = (
     "CAST(sum(views_gained) AS BIGINT) AS views_gained, CAST(sum(new_videos) AS BIGINT) AS new_videos "
     "FROM daily GROUP BY 1, 2, 3)) WHERE rank <= 3"
 )
+
+CATEGORY_TOP_TAGS = _with(
+    "SELECT r.category_id, c.category, r.tag, r.uses, r.rank FROM ("
+    "SELECT *, CAST(rank() OVER (PARTITION BY category_id ORDER BY uses DESC) AS INTEGER) AS rank FROM ("
+    "SELECT category_id, tag, CAST(count(*) AS BIGINT) AS uses FROM ("
+    "SELECT category_id, CASE WHEN starts_with(item, '\"') AND ends_with(item, '\"') AND length(item) >= 2 "
+    "THEN substr(item, 2, length(item) - 2) ELSE item END AS tag "
+    "FROM (SELECT category_id, unnest(string_split(tags, '|')) AS item FROM latest_overall WHERE tags IS NOT NULL)) "
+    "WHERE tag <> '' AND tag <> '[none]' GROUP BY category_id, tag)) r "
+    "LEFT JOIN trend_categories c ON r.category_id = c.category_id WHERE r.rank <= 3"
+)

@@ -459,3 +459,9 @@ def channel_daily_gain(spark: SparkSession, data_dir: str) -> DataFrame:
 def channel_monthly_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three channels with the most views gained in each month."""
     return trends.channel_monthly_momentum(trends.channel_daily_gain(load_typed(spark, data_dir)[0]))
+
+
+def category_top_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three most used tags of each category among the latest video rows."""
+    inputs = load_inputs(spark, data_dir)
+    return trends.category_top_tags(inputs.overall, inputs.categories)

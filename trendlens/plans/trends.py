@@ -10,6 +10,8 @@
 * Channel daily gain: views a channel's videos gained since their previous
   trending day, per day, with the same one-row-per-day reduction before the
   per-video window; and the channels with the most views gained in each month.
+* Top tags per category: the pipe-separated tag text split into items, counted
+  with a map-side combined aggregate and ranked per category.
 """
 
 from __future__ import annotations
@@ -91,3 +93,29 @@ def channel_monthly_momentum(daily_gain: DataFrame, k: int = 3) -> DataFrame:
         )
     )
     return top_per_group(monthly, ["year", "month"], [("views_gained", True)], k)
+
+
+# Marker the exports use for a video without tags.
+NO_TAGS = "[none]"
+
+
+def tag_items(tags_col: str = "tags"):
+    """The tag list split on ``|``, each item without its surrounding double quotes."""
+
+    def unquote(x):
+        quoted = x.startswith('"') & x.endswith('"') & (F.length(x) >= 2)
+        return F.when(quoted, x.substr(F.lit(2), F.length(x) - 2)).otherwise(x)
+
+    items = F.transform(F.split(F.col(tags_col), r"\|"), unquote)
+    return F.filter(items, lambda t: (t != "") & (t != NO_TAGS))
+
+
+def category_top_tags(latest_rows: DataFrame, categories: DataFrame, k: int = 3) -> DataFrame:
+    """Per category, the ``k`` tags used most often among its latest video rows (ties kept)."""
+    uses = (
+        latest_rows.select("category_id", F.explode(tag_items()).alias("tag"))
+        .groupBy("category_id", "tag")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("uses"))
+    )
+    ranked = top_per_group(uses, ["category_id"], [("uses", True)], k)
+    return with_category(ranked, categories).select("category_id", "category", "tag", "uses", "rank")
