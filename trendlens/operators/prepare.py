@@ -38,16 +38,58 @@ def type_snapshots(raw: DataFrame, categories: DataFrame, max_broadcast_rows: in
     return with_category(typed, categories, max_broadcast_rows).select(*TYPED_COLUMNS)
 
 
+def failing_names(flags: list):
+    """Array of the non-NULL names among ``flags``, in order; NULL when there are none.
+
+    Built with ``concat_ws`` and ``split`` (column names hold no commas), which
+    stay in generated code, unlike a lambda over an array.
+    """
+    joined = F.concat_ws(",", *flags)
+    return F.when(joined != "", F.split(joined, ","))
+
+
+def _bad_columns(exprs: dict):
+    return failing_names([F.when(F.col(c).isNotNull() & exprs[c].isNull(), F.lit(c)) for c in CHECKED_COLUMNS])
+
+
+RAW_PREFIX = "raw_"
+
+
+def type_and_flag(raw: DataFrame, categories: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Typed columns, the failing column names and, on failing rows, the raw text.
+
+    Lets a single scan produce both the typed table and the reject rows.  The
+    raw columns come back prefixed with ``raw_`` and are NULL on rows that type
+    cleanly, so the category join and anything after it never copy the text
+    (descriptions are most of it) of clean rows.
+    """
+    exprs = _typed_expressions()
+    needed = [c for c in RAW_COLUMNS if c in TYPED_COLUMNS]
+    typed = raw.select(
+        *[F.col(c).alias(RAW_PREFIX + c) for c in RAW_COLUMNS],
+        *[exprs.get(c, F.col(c)).alias(c) for c in needed],
+    )
+    # Flags compare the typed columns with their raw text, so each value is
+    # parsed once; the optimizer does not inline costly expressions twice.
+    flags = [F.when(F.col(RAW_PREFIX + c).isNotNull() & F.col(c).isNull(), F.lit(c)) for c in CHECKED_COLUMNS]
+    flagged = typed.withColumn("bad_columns", failing_names(flags))
+    failing = F.col("bad_columns").isNotNull()
+    slim = flagged.select(
+        *needed,
+        *[F.when(failing, F.col(RAW_PREFIX + c)).alias(RAW_PREFIX + c) for c in RAW_COLUMNS],
+        F.when(failing, F.col("bad_columns")).alias("bad_columns"),
+    )
+    return with_category(slim, categories, max_broadcast_rows)
+
+
 def snapshot_rejects(raw: DataFrame) -> DataFrame:
     """Rows with at least one present value in a checked column that fails typing.
 
     The raw columns are kept unchanged and ``bad_columns`` names the failing
     columns in checking order.  A blank value counts as a failure; a NULL does not.
     """
-    exprs = _typed_expressions()
-    flags = [F.when(F.col(c).isNotNull() & exprs[c].isNull(), F.lit(c)) for c in CHECKED_COLUMNS]
-    bad = F.filter(F.array(*flags), lambda x: x.isNotNull())
-    return raw.select(*RAW_COLUMNS, bad.alias("bad_columns")).where(F.size("bad_columns") > 0)
+    bad = _bad_columns(_typed_expressions())
+    return raw.select(*RAW_COLUMNS, bad.alias("bad_columns")).where(F.col("bad_columns").isNotNull())
 
 
 def row_counts(raw: DataFrame, categories: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:

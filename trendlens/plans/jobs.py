@@ -11,14 +11,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from trendlens.functions.metrics import with_metrics
 from trendlens.operators import prepare, sketches
 from trendlens.operators.latest import latest_date_ties as find_latest_date_ties
 from trendlens.plans import documents, insights, report, store, trends
 from trendlens.plans.insights import InsightInputs
-from trendlens.schema import CATEGORY_SCHEMA, RAW_COLUMNS, RAW_SCHEMA, SNAPSHOT_TOPIC, TYPED_COLUMNS
+from trendlens.schema import CATEGORY_SCHEMA, RAW_COLUMNS, SNAPSHOT_TOPIC, TYPED_COLUMNS
 from trendlens.session import run_dir
 from trendlens.sources import csv_exports, lake, topics
 from trendlens.sources.tables import read_categories, read_snapshots, read_table
@@ -26,9 +25,6 @@ from trendlens.streaming import latest_state
 from trendlens.streaming import topic as topic_stream
 
 
-REJECT_SCHEMA = T.StructType(RAW_SCHEMA.fields + [T.StructField("bad_columns", T.ArrayType(T.StringType()), True)])
-
-
 def load_typed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Typed snapshots with category names, and the category dimension."""
     categories = read_categories(spark, data_dir)
@@ -58,7 +54,7 @@ def snapshot_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     table = f"typed_snapshots_{uuid.uuid4().hex[:12]}"
     report.prepare_snapshots(read_snapshots(spark, data_dir), read_categories(spark, data_dir), work, table)
     spark.sql(f"DROP TABLE IF EXISTS {table}")
-    return spark.read.schema(REJECT_SCHEMA).parquet(f"{work}/rejects")
+    return report.read_rejects(spark, work)
 
 
 def snapshot_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
