@@ -38,7 +38,7 @@ def test_configured_folder_wins():
 
 
 def test_context_folder_is_used():
-    assert shared_dir(_Session("yarn", checkpoint="s3a://bucket/ck")) == "s3a://bucket/ck"
+    assert shared_dir(_Session("yarn", checkpoint="hdfs:///checkpoints/jobs")) == "hdfs:///checkpoints/jobs"
 
 
 def test_local_mode_takes_a_temporary_folder():
