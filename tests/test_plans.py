@@ -33,3 +33,23 @@ def test_scan_prunes_columns(spark, data_root):
     df = jobs.channel_totals(spark, f"{data_root}/sf0.01")
     plan = _plan(df)
     assert "description" not in plan and "thumbnail_link" not in plan
+
+
+def test_latest_views_reuse_the_typed_table_buckets(spark, data_root, scratch_dir):
+    from trendlens.operators.latest import latest
+    from trendlens.plans import report
+
+    data_dir = f"{data_root}/sf0.01"
+    table = "typed_snapshots_plan_check"
+    typed = report.prepare_snapshots(
+        jobs.read_snapshots(spark, data_dir), jobs.read_categories(spark, data_dir), f"{scratch_dir}/work", table
+    )
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        plan = latest(typed, "year")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+    join = plan[plan.index("SortMergeJoin") :]
+    row_side = join[: join.index("Exchange")]
+    assert "Bucketed: true" in row_side
