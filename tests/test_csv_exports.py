@@ -28,10 +28,13 @@ def test_first_record_stops_at_header():
 
 
 @settings(max_examples=50, deadline=None)
-@given(st.lists(st.lists(st.text(alphabet='ab,"\n\r é', max_size=6), min_size=3, max_size=3), max_size=6))
-def test_split_and_parse_round_trip(rows):
+@given(
+    st.lists(st.lists(st.text(alphabet='ab,"\n\r é', max_size=6), min_size=3, max_size=3), max_size=6),
+    st.sampled_from(["\n", "\r\n"]),
+)
+def test_split_and_parse_round_trip(rows, line_end):
     buf = io.StringIO()
-    writer = csv.writer(buf, lineterminator="\n", quoting=csv.QUOTE_ALL)
+    writer = csv.writer(buf, lineterminator=line_end, quoting=csv.QUOTE_ALL)
     writer.writerow(["a", "b", "c"])
     writer.writerows(rows)
     records = csv_exports.split_records(buf.getvalue())
