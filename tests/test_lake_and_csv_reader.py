@@ -37,3 +37,11 @@ def test_command_line_parses():
 
     with pytest.raises(SystemExit):
         main(["--help"])
+
+
+def test_command_line_report_writes_documents(spark, data_root, scratch_dir):
+    from trendlens.__main__ import main
+    from trendlens.plans.documents import DOCUMENTS
+
+    main(["report", "--data", f"{data_root}/sf0.001", "--out", f"{scratch_dir}/out", "--work", f"{scratch_dir}/work"])
+    assert sorted(os.listdir(f"{scratch_dir}/out")) == sorted(d.directory for d in DOCUMENTS)
