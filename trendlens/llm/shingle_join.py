@@ -33,7 +33,7 @@ WIDTH = 5
 #: The threshold in hundredths, so that comparisons are exact.
 SIMILAR = 80
 #: Shingles that one counting task takes, about.
-COUNTED_SHINGLES = 4_000_000
+COUNTED_SHINGLES = 2_000_000
 #: Sets of a region that one task joins at a time, besides those no pivot has linked.
 CHUNK_SETS = 2000
 #: Size of the fixed bit map that tells tasks which documents to look at again.
@@ -67,14 +67,21 @@ def shingle_sets(part: Slice, width: int = WIDTH) -> tuple[np.ndarray, np.ndarra
 
 
 def _shared_shares(docs: DataFrame, ranges: int) -> DataFrame:
-    """For each ``key`` its shingles ``n`` and how many of them other documents have too, ``shared``."""
+    """For each ``key`` its shingles ``n`` and how many of them other documents have too, ``shared``.
+
+    A shingle travels as 32 bits besides its range; two that look alike count as
+    shared, which only lets a document through to the exact steps.
+    """
+    span = (1 << 64) // ranges
+    borders = np.array([k * span for k in range(ranges)], np.uint64)
+    shift = np.uint64(max(0, span.bit_length() - 32))
 
     def deal(batches):
         """Per batch: each document's count of shingles that the batch repeats, and the others by hash range."""
         number = 0
         for batch in batches:
             keys = np.asarray(batch.column(0))
-            for part in slices(batch.column(1), 8 << 20):
+            for part in slices(batch.column(1), 2 << 20):
                 grams, owner = shingle_sets(part)
                 order = np.argsort(grams, kind="stable")
                 grams, owner = grams[order], owner[order]
@@ -88,12 +95,14 @@ def _shared_shares(docs: DataFrame, ranges: int) -> DataFrame:
                 rows = [(-number, own.tobytes(), np.stack([sizes, shared]).astype(np.int32).tobytes(), b"")]
                 send = ~same[:-1]
                 grams, owner, lone = grams[send], owner[send], ~repeated[send]
-                borders = np.array([k * ((1 << 64) // ranges) for k in range(1, ranges)], np.uint64)
-                bounds = [0, *np.searchsorted(grams, borders), len(grams)]
+                bounds = [*np.searchsorted(grams, borders), len(grams)]
                 for k, (a, b) in enumerate(zip(bounds, bounds[1:], strict=False)):
+                    if a == b:
+                        continue
                     who, place = np.unique(owner[a:b], return_inverse=True)
-                    place = np.where(lone[a:b], place, -1).astype(np.int32)
-                    rows.append((k, own[who].tobytes(), grams[a:b].tobytes(), place.tobytes()))
+                    place = np.where(lone[a:b], place, -1).astype(np.int32 if len(who) > 32000 else np.int16)
+                    short = ((grams[a:b] - borders[k]) >> shift).astype(np.uint32)
+                    rows.append((k, own[who].tobytes(), short.tobytes(), place.tobytes()))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), [pa.int32()] + [pa.binary()] * 3, strict=True)],
                     ["range", "keys", "grams", "places"],
@@ -106,11 +115,12 @@ def _shared_shares(docs: DataFrame, ranges: int) -> DataFrame:
             return pa.table({"key": keys, "n": both[0].astype(np.int64), "shared": both[1].astype(np.int64)})
         keys, places, base = [], [], 0
         for own, place in zip(table["keys"].to_pylist(), table["places"].to_pylist(), strict=True):
-            own, place = np.frombuffer(own, np.int64), np.frombuffer(place, np.int32).astype(np.int64)
+            own = np.frombuffer(own, np.int64)
+            place = np.frombuffer(place, np.int32 if len(own) > 32000 else np.int16).astype(np.int32)
             keys.append(own)
             places.append(np.where(place >= 0, place + base, -1))
             base += len(own)
-        grams = np.concatenate([np.frombuffer(x, np.uint64) for x in table["grams"].to_pylist()])
+        grams = np.concatenate([np.frombuffer(x, np.uint32) for x in table["grams"].to_pylist()])
         keys, places = np.concatenate(keys), np.concatenate(places)
         order = np.argsort(grams)
         grams, places = grams[order], places[order]
