@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -77,8 +78,8 @@ def _shared_shares(docs: DataFrame, ranges: int) -> DataFrame:
     shift = np.uint64(max(0, span.bit_length() - 32))
 
     def deal(batches):
-        """Per batch: each document's count of shingles that the batch repeats, and the others by hash range."""
-        number = 0
+        """Per slice: each document's count of shingles that the slice repeats, and the others by hash range."""
+        number = TaskContext.get().partitionId() << 32
         for batch in batches:
             keys = np.asarray(batch.column(0))
             for part in slices(batch.column(1), 2 << 20):
@@ -88,51 +89,47 @@ def _shared_shares(docs: DataFrame, ranges: int) -> DataFrame:
                 same = np.zeros(len(grams) + 1, bool)
                 same[1:-1] = grams[1:] == grams[:-1]
                 repeated = same[:-1] | same[1:]
-                sizes = np.bincount(owner, minlength=len(part))
-                shared = np.bincount(owner[repeated], minlength=len(part))
-                own = keys[part.lo : part.hi]
+                own = [keys[part.lo : part.hi], np.bincount(owner, minlength=len(part)), np.bincount(owner[repeated], minlength=len(part))]
                 number += 1
-                rows = [(-number, own.tobytes(), np.stack([sizes, shared]).astype(np.int32).tobytes(), b"")]
+                rows = [(-1 - number % 997, number, np.stack(own).astype(np.int64).tobytes(), b"")]
                 send = ~same[:-1]
-                grams, owner, lone = grams[send], owner[send], ~repeated[send]
+                grams, owner = grams[send], np.where(repeated, -1, owner)[send].astype(np.int32)
                 bounds = [*np.searchsorted(grams, borders), len(grams)]
                 for k, (a, b) in enumerate(zip(bounds, bounds[1:], strict=False)):
-                    if a == b:
-                        continue
-                    who, place = np.unique(owner[a:b], return_inverse=True)
-                    place = np.where(lone[a:b], place, -1).astype(np.int32 if len(who) > 32000 else np.int16)
-                    short = ((grams[a:b] - borders[k]) >> shift).astype(np.uint32)
-                    rows.append((k, own[who].tobytes(), short.tobytes(), place.tobytes()))
+                    if a < b:
+                        short = ((grams[a:b] - borders[k]) >> shift).astype(np.uint32)
+                        rows.append((k, number, short.tobytes(), owner[a:b].tobytes()))
+                kinds = [pa.int32(), pa.int64(), pa.binary(), pa.binary()]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), [pa.int32()] + [pa.binary()] * 3, strict=True)],
-                    ["range", "keys", "grams", "places"],
+                    [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)],
+                    ["range", "slice", "grams", "owners"],
                 )
 
     def count(table: pa.Table) -> pa.Table:
+        """For each slice, the documents of the shingles that others have, too; tables of documents pass through."""
         if table["range"][0].as_py() < 0:
-            keys = np.concatenate([np.frombuffer(x, np.int64) for x in table["keys"].to_pylist()])
-            both = np.concatenate([np.frombuffer(x, np.int32).reshape(2, -1) for x in table["grams"].to_pylist()], axis=1)
-            return pa.table({"key": keys, "n": both[0].astype(np.int64), "shared": both[1].astype(np.int64)})
-        keys, places, base = [], [], 0
-        for own, place in zip(table["keys"].to_pylist(), table["places"].to_pylist(), strict=True):
-            own = np.frombuffer(own, np.int64)
-            place = np.frombuffer(place, np.int32 if len(own) > 32000 else np.int16).astype(np.int32)
-            keys.append(own)
-            places.append(np.where(place >= 0, place + base, -1))
-            base += len(own)
-        grams = np.concatenate([np.frombuffer(x, np.uint32) for x in table["grams"].to_pylist()])
-        keys, places = np.concatenate(keys), np.concatenate(places)
+            return pa.table({"slice": table["slice"], "documents": table["grams"], "owners": table["owners"]})
+        grams = [np.frombuffer(x, np.uint32) for x in table["grams"].to_pylist()]
+        bounds, grams = np.cumsum([0, *map(len, grams)]), np.concatenate(grams)
+        owners = np.concatenate([np.frombuffer(x, np.int32) for x in table["owners"].to_pylist()])
         order = np.argsort(grams)
-        grams, places = grams[order], places[order]
-        same = np.zeros(len(grams) + 1, bool)
-        same[1:-1] = grams[1:] == grams[:-1]
-        shared = np.bincount(places[(same[:-1] | same[1:]) & (places >= 0)], minlength=len(keys))
-        some = shared > 0
-        return pa.table({"key": keys[some], "n": np.zeros(some.sum(), np.int64), "shared": shared[some].astype(np.int64)})
+        equal = np.diff(grams[order]) == 0
+        shared = np.zeros(len(grams), bool)
+        shared[order[1:][equal]] = shared[order[:-1][equal]] = True
+        shared &= owners >= 0
+        found = [owners[a:b][shared[a:b]].tobytes() for a, b in zip(bounds, bounds[1:], strict=False)]
+        return pa.table({"slice": table["slice"], "documents": pa.nulls(len(found), pa.binary()), "owners": pa.array(found, pa.binary())})
 
-    dealt = docs.select("key", "text").mapInArrow(deal, "range int, keys binary, grams binary, places binary")
-    counted = dealt.groupBy("range").applyInArrow(count, "key bigint, n bigint, shared bigint")
-    return counted.groupBy("key").agg(F.max("n").alias("n"), F.sum("shared").alias("shared"))
+    def total(table: pa.Table) -> pa.Table:
+        documents = next(x for x in table["documents"].to_pylist() if x is not None)
+        keys, sizes, shared = np.frombuffer(documents, np.int64).reshape(3, -1)
+        owners = np.frombuffer(b"".join(table["owners"].to_pylist()), np.int32)
+        return pa.table({"key": keys, "n": sizes, "shared": shared + np.bincount(owners, minlength=len(keys))})
+
+    dealt = docs.select("key", "text").mapInArrow(deal, "range int, slice bigint, grams binary, owners binary")
+    counted = dealt.groupBy("range").applyInArrow(count, "slice bigint, documents binary, owners binary")
+    totals = counted.groupBy("slice").applyInArrow(total, "key bigint, n bigint, shared bigint")
+    return totals.groupBy("key").agg(F.max("n").alias("n"), F.max("shared").alias("shared"))
 
 
 def _bit_map(keys: DataFrame) -> np.ndarray:
@@ -282,7 +279,6 @@ def group_near_duplicates(docs: DataFrame, similar: int = SIMILAR) -> DataFrame:
     docs = docs.withColumn("key", F.xxhash64("doc_id", "text"))
     volume = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shares = written(_shared_shares(docs, max(1, -(-volume // (6 * COUNTED_SHINGLES)))), "shingle-shares")
-    # Equal rows add up to more than they share, which leaves them in.
     likely = shares.where(F.col("n") > 0).where(F.col("shared") * 100 >= F.col("n") * similar)
     found = written(_sets_of(docs, _bit_map(likely)).where("n > 0 and doc_id is not null"), "shingle-sets")
     sets = found.groupBy("content", "n").agg(F.min("doc_id").alias("id"), F.min("grams").alias("grams"))
