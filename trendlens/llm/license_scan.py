@@ -89,14 +89,15 @@ def scan_licenses(docs: DataFrame, threshold: float = CONTAINMENT) -> DataFrame:
     vocabulary = sorted({w for _, notice in NOTICES for w in notice.split()})
     notices = notice_prefixes(word_frequencies(docs, vocabulary), threshold)
 
-    words, padded = F.split("plain", " "), F.concat(F.lit(" "), F.col("plain"), F.lit(" "))
+    words, padded = F.col("words"), F.concat(F.lit(" "), F.col("plain"), F.lit(" "))
     named = {p: F.contains(padded, F.lit(f" {p} ")) for p in PHRASES}
     none = F.array().cast("array<int>")
     places = F.concat(*(F.when(named[p], _phrase_places(words, p)).otherwise(none) for p in PHRASES))
     base_labels = F.array_compact(F.array(*(F.when(named[p], F.lit(label)) for p, label in PHRASES.items())))
 
-    # Lines are looked at only in texts with a word of some notice's prefix.
+    # Only texts with a phrase, or a word of some notice's prefix, can name a license; most have none.
     rare = sorted({w for *_, prefix in notices for w in prefix})
+    likely_text = F.rlike(padded, F.lit(f" (?:{'|'.join([*PHRASES, *rare])}) "))
     lines = F.transform(F.split("text", "\n"), lambda line: F.array_distinct(F.split(plain_words(line), " ")))
     likely = F.filter(lines, lambda line: F.arrays_overlap(line, F.array(*map(F.lit, rare))))
 
@@ -105,20 +106,20 @@ def scan_licenses(docs: DataFrame, threshold: float = CONTAINMENT) -> DataFrame:
 
     shares = F.array(*(F.struct(best_share(*rest).alias("share"), F.lit(label).alias("label")) for label, *rest in notices))
     labels = F.array_union("base_labels", F.transform("matched", lambda m: m.label))
-    return (
-        docs.select(F.struct(*docs.columns).alias("source"), F.coalesce("text", F.lit("")).alias("text"))
-        .select("source", "text", plain_words(F.col("text")).alias("plain"))
-        .select(
-            "source",
-            F.when(F.col("plain") == "", 0).otherwise(F.regexp_count("plain", F.lit(" ")) + 1).alias("n_words"),
-            places.alias("places"),
-            base_labels.alias("base_labels"),
-            F.when(F.rlike(padded, F.lit(f" (?:{'|'.join(rare)}) ")), likely).alias("lines"),
-        )
+    n_words = F.when(F.col("plain") == "", 0).otherwise(F.regexp_count("plain", F.lit(" ")) + 1).cast("bigint")
+    rows = docs.select(F.struct(*docs.columns).alias("source"), F.coalesce("text", F.lit("")).alias("text"))
+    rows = rows.select("source", "text", plain_words(F.col("text")).alias("plain"))
+    nothing = {"n_base": F.lit(0).cast("bigint"), "first_word": F.lit(None).cast("bigint"), "last_word": F.lit(None).cast("bigint")}
+    nothing |= {"base_labels": F.lit(""), "labels": F.lit(""), "score": F.lit(0.0)}
+    plain_texts = rows.where(~likely_text).select("source.*", n_words.alias("n_words"), *(v.alias(k) for k, v in nothing.items()))
+    return plain_texts.unionByName(
+        rows.where(likely_text)
+        .withColumn("words", F.split("plain", " "))
+        .select("source", n_words.alias("n_words"), places.alias("places"), base_labels.alias("base_labels"), likely.alias("lines"))
         .withColumn("matched", F.filter(shares, lambda m: m.share.isNotNull()))
         .select(
             "source.*",
-            F.col("n_words").cast("bigint").alias("n_words"),
+            "n_words",
             F.size("places").cast("bigint").alias("n_base"),
             F.array_min("places").cast("bigint").alias("first_word"),
             F.array_max("places").cast("bigint").alias("last_word"),
