@@ -102,6 +102,10 @@ class Words:
     def counts(self) -> np.ndarray:
         return np.diff(self.first)
 
+    def forget_bytes(self) -> None:
+        """Free what only ``hashes`` needs, for words that are kept for long."""
+        self._sums = None
+
     def hashes(self, length: int | None = None) -> np.ndarray:
         """A hash of each word's bytes, or of its first ``length`` bytes."""
         end = self.end if length is None else np.minimum(self.end, self.start + length)

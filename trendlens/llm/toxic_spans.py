@@ -53,6 +53,7 @@ def _words(part: Slice) -> tuple[Words, np.ndarray]:
     slots = np.empty((len(STEMS), len(words)), np.int32)
     for k, length in enumerate(STEMS):
         slots[k] = (words.hashes(length) + np.uint64(k * 0x1000193)) >> np.uint64(64 - TABLE_BITS)
+    words.forget_bytes()
     return words, slots
 
 
@@ -65,23 +66,19 @@ def _document_rows(slots: np.ndarray, doc: np.ndarray, size: int) -> np.ndarray:
 def _label_words(parts: list, target: np.ndarray) -> list:
     """For each part, which of its words are toxic, from the labels of the documents."""
     size = 1 << TABLE_BITS
-    counts = np.zeros((2, len(STEMS), size), np.float32)
-    for part, words, slots in parts:
-        doc = np.repeat(np.arange(len(part)), words.counts())
-        toxic = target[part.lo : part.hi][doc] == 1
-        for k in range(len(STEMS)):
-            for t in (0, 1):
-                counts[t, k] += _document_rows(slots[k][toxic == t], doc[toxic == t], size)
     clean, bad = max(1, int((target == 0).sum())), max(1, int((target == 1).sum()))
-    lift = (counts[1] / bad) / ((counts[0] + 0.5) / clean)
-    marked = (counts[1] * np.log(np.maximum(lift, 1e-9)) >= EVIDENCE) & (lift >= 5)
-    out = []
-    for part, words, slots in parts:
-        doc = np.repeat(np.arange(len(part)), words.counts())
-        hit = np.zeros(len(words), bool)
-        for k in range(len(STEMS)):
-            hit |= marked[k][slots[k]]
-        out.append(hit & (target[part.lo : part.hi][doc] == 1))
+    owners = [np.repeat(np.arange(part.lo, part.hi), words.counts()) for part, words, _ in parts]
+    toxic = [target[owner] == 1 for owner in owners]
+    out = [np.zeros(len(words), bool) for _, words, _ in parts]
+    for k in range(len(STEMS)):
+        counts = np.zeros((2, size), np.float32)
+        for (_, _, slots), owner, own in zip(parts, owners, toxic, strict=True):
+            for t in (0, 1):
+                counts[t] += _document_rows(slots[k][own == t], owner[own == t], size)
+        lift = (counts[1] / bad) / ((counts[0] + 0.5) / clean)
+        marked = (counts[1] * np.log(np.maximum(lift, 1e-9)) >= EVIDENCE) & (lift >= 5)
+        for (_, _, slots), own, hit in zip(parts, toxic, out, strict=True):
+            hit |= marked[slots[k]] & own
     return out
 
 
