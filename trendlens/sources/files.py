@@ -19,6 +19,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True for a folder; False for a file, a glob pattern or a path that does not exist."""
+    if any(c in path for c in "*?[{"):
+        return False
+    fs, jpath = _fs_and_path(spark, path)
+    return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
+
+
 def subfolders(spark: SparkSession, path: str) -> list:
     """Names of the folders directly under ``path`` (empty when it does not exist)."""
     fs, jpath = _fs_and_path(spark, path)
