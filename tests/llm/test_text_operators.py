@@ -101,6 +101,21 @@ def test_repeated_passage_stays_in_the_first_document(spark):
     assert got == {1: rows[0][1], 2: "Other words first. Tail two.", 3: rows[2][1], 4: None, 5: ""}
 
 
+def test_repeated_passage_goes_up_to_its_last_sentence(spark):
+    def sentence(tag, n):
+        return " ".join(f"{tag}{k}" for k in range(n)) + "."
+
+    rows, wanted = [], {}
+    for k, sizes in enumerate([(35, 10, 10), (10, 10, 35), (45,), (5, 50, 3), (30, 25), (8, 8, 8, 8), (38, 1, 1, 1, 38, 1)]):
+        passage = " ".join(sentence(f"p{k}s{j}w", n) for j, n in enumerate(sizes))
+        for doc in (2 * k, 2 * k + 1):
+            before, after = sentence(f"b{doc}w", 12), sentence(f"a{doc}w", 9)
+            rows.append((doc, f"{before} {passage} {after}"))
+            wanted[doc] = f"{before} {after}" if doc % 2 else rows[-1][1]
+    got = repeated_sentences.remove_repeated(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert {r.doc_id: r.text for r in got.collect()} == wanted
+
+
 def test_licenses(spark):
     rows = [
         (1, "Text.\nReleased under the MIT License."),

@@ -2,7 +2,9 @@
 
 From every sentence of every document runs a span to the first sentence end
 where it is long enough: several sentences and a few lines of text, or fewer but
-long ones.  Spans are compared by hash over the whole corpus.  Of equal spans, the
+long ones.  Another runs back from every sentence end to the last start that is
+far enough, so that a passage's last sentences are under a span, too.  Spans are
+compared by hash over the whole corpus.  Of equal spans, the
 document with the smallest id keeps its own; in all others the sentences under
 it go.  Overlapping spans together cover a shared passage from end to end.
 """
@@ -41,11 +43,15 @@ class Sentences:
         self.start = np.concatenate([[0], self.end[:-1]]) if n else self.end
         self.first = np.searchsorted(self.start, words.first)  # sentences of document i
         count = len(self.end)
-        document_end = np.repeat(self.first[1:], np.diff(self.first))
-        several = np.maximum(np.arange(count) + SENTENCES - 1, np.searchsorted(self.end, self.start + WORDS))
+        own_first, own_end = (np.repeat(x, np.diff(self.first)) for x in (self.first[:-1], self.first[1:]))
+        at = np.arange(count)
+        several = np.maximum(at + SENTENCES - 1, np.searchsorted(self.end, self.start + WORDS))
         until = np.minimum(several, np.searchsorted(self.end, self.start + LONG)) + 1
-        self.span = np.flatnonzero(until <= document_end)
-        self.until = until[self.span]
+        several = np.minimum(at - SENTENCES + 1, np.searchsorted(self.start, self.end - WORDS, "right") - 1)
+        since = np.maximum(several, np.searchsorted(self.start, self.end - LONG, "right") - 1)
+        ahead = (at * (count + 1) + until)[until <= own_end]
+        back = (since * (count + 1) + at + 1)[since >= own_first]
+        self.span, self.until = np.divmod(np.unique(np.concatenate([ahead, back])), count + 1)
         sums = np.zeros(n + 1, np.uint64)
         np.cumsum(found * _power(_BASE, n), out=sums[1:])
         a, b = self.start[self.span], self.end[self.until - 1] if count else self.until
