@@ -35,6 +35,8 @@ WIDTH = 5
 SIMILAR = 80
 #: Shingles that one counting task takes, about.
 COUNTED_SHINGLES = 2_000_000
+#: Bytes of text within which repeated shingles are sent once.
+SENT_TOGETHER = 1 << 20
 #: Sets of a region that one task joins at a time, besides those no pivot has linked.
 CHUNK_SETS = 2000
 #: Size of the fixed bit map that tells tasks which documents to look at again.
@@ -82,7 +84,7 @@ def _shared_shares(docs: DataFrame, ranges: int) -> DataFrame:
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
             keys = np.asarray(batch.column(0))
-            for part in slices(batch.column(1), 2 << 20):
+            for part in slices(batch.column(1), SENT_TOGETHER):
                 grams, owner = shingle_sets(part)
                 order = np.argsort(grams, kind="stable")
                 grams, owner = grams[order], owner[order]

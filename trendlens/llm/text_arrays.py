@@ -1,6 +1,6 @@
 """Words of whole Arrow text columns as numpy arrays.
 
-Tasks that look at every word of a corpus work on slices of about a megabyte of
+Tasks that look at every word of a corpus work on slices of about 256 KB of
 UTF-8 text: one byte array, the offsets of its documents, and for each word its
 start, its end and a 64-bit hash of its bytes.  A slice always holds whole
 documents; a longer document is a slice of its own.
@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)

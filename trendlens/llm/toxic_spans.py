@@ -31,6 +31,8 @@ STEMS = (3, 4, 5, 6, 8, None)
 TABLE_BITS = 21
 WINDOW = 24
 BLOCK = 64
+#: Bytes of text that are scored at a time, and that the fit counts words of at a time.
+SCORED_BYTES, COUNTED_BYTES = 1 << 19, 1 << 20
 #: Evidence (log likelihood ratio) from which a stem counts as toxic.
 EVIDENCE = 16.0
 
@@ -256,7 +258,7 @@ def fit(texts: list, target: np.ndarray) -> ToxicModel:
     if len(set(target.tolist())) < 2:
         return constant
     column = pa.array(texts, pa.large_string())
-    parts = [(part, *_words(part)) for part in slices(column)]
+    parts = [(part, *_words(part)) for part in slices(column, COUNTED_BYTES)]
     tags = _label_words(parts, target)
     slots, marks = _windows(parts, tags)
     if not marks.any():
@@ -292,7 +294,7 @@ def _spans(part: Slice, words: Words, toxic: np.ndarray) -> list:
 def score_column(model: ToxicModel, column: pa.Array) -> tuple[np.ndarray, list]:
     """Scores and toxic spans of a column of texts."""
     scores, spans = [], []
-    for part in slices(column):
+    for part in slices(column, SCORED_BYTES):
         if model.document is None:
             scores.append(np.full(len(part), model.share))
             spans += [[]] * len(part)
