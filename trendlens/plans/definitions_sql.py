@@ -292,10 +292,12 @@ CHANNEL_DAILY_GAIN = _with(
     "CAST(count(*) FILTER (WHERE first_day) AS BIGINT) AS new_videos, "
     "CAST(sum(views - previous) AS BIGINT) AS views_gained "
     "FROM (SELECT channel_title, trending_date, views, "
-    "lag(views) OVER (PARTITION BY video_id, channel_title ORDER BY trending_date) AS previous, "
-    "row_number() OVER (PARTITION BY video_id, channel_title ORDER BY trending_date) = 1 AS first_day "
-    "FROM (SELECT video_id, channel_title, trending_date, max(views) AS views FROM typed "
-    "WHERE trending_date IS NOT NULL GROUP BY video_id, channel_title, trending_date)) "
+    "last_value(views IGNORE NULLS) OVER (PARTITION BY video_id ORDER BY trending_date "
+    "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS previous, "
+    "row_number() OVER (PARTITION BY video_id ORDER BY trending_date) = 1 AS first_day "
+    "FROM (SELECT video_id, channel_title, trending_date, views FROM typed WHERE trending_date IS NOT NULL "
+    "QUALIFY row_number() OVER (PARTITION BY video_id, trending_date "
+    "ORDER BY views DESC NULLS LAST, channel_title DESC NULLS LAST) = 1)) "
     "GROUP BY channel_title, trending_date"
 )
 

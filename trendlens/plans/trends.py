@@ -60,18 +60,22 @@ def category_monthly_share(monthly_latest: DataFrame, categories: DataFrame) ->
 def channel_daily_gain(typed: DataFrame) -> DataFrame:
     """Per channel and trending day: videos on the list, new videos, and views gained.
 
-    A video's gain on a day is its views that day minus its views on its previous
-    trending day (counters are running totals); a video's first day counts as new
-    and adds no gain.  Each (video, channel, day) is first reduced to its greatest
-    view count, so the per-video window holds one row per calendar day.
+    A video's gain on a day is its views that day minus its last known views of an
+    earlier trending day (counters are running totals), and goes to the channel
+    it is listed under that day, so a renamed channel keeps it.  A video's first
+    day counts as new and adds no gain.  Several rows of a day count as the one
+    with the most views (ties: the greatest channel title); different videos that
+    share a mangled id are told apart by nothing and count as one.
     """
     daily = (
         typed.where(F.col("trending_date").isNotNull())
-        .groupBy("video_id", "channel_title", "trending_date")
-        .agg(F.max("views").alias("views"))
+        .groupBy("video_id", "trending_date")
+        .agg(F.max(F.struct("views", "channel_title")).alias("_row"))
+        .select("video_id", "trending_date", "_row.*")
     )
-    by_day = Window.partitionBy("video_id", "channel_title").orderBy("trending_date")
-    with_prev = daily.withColumn("_previous", F.lag("views").over(by_day)).withColumn(
+    by_day = Window.partitionBy("video_id").orderBy("trending_date")
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    with_prev = daily.withColumn("_previous", F.last("views", ignorenulls=True).over(earlier)).withColumn(
         "_first", F.row_number().over(by_day) == 1
     )
     return with_prev.groupBy("channel_title", "trending_date").agg(
