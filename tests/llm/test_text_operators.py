@@ -116,6 +116,26 @@ def test_repeated_passage_goes_up_to_its_last_sentence(spark):
     assert {r.doc_id: r.text for r in got.collect()} == wanted
 
 
+def test_repeated_passage_goes_where_it_starts_and_ends_inside_a_sentence(spark):
+    def words(tag, n):
+        return " ".join(f"{tag}{k}" for k in range(n))
+
+    passages = [
+        f"{words('a', 31)}. {words('b', 6)}. {words('c', 16)}",
+        words("d", 50),
+        f"{words('e', 25)}.\n{words('f', 25)}",
+        " ".join(f"{words(f'g{k}x', 9)}." for k in range(30)),
+    ]
+    rows = [(10 * k + j, f"{words(f'u{k}{j}x', 7)} {p} {words(f'v{k}{j}x', 8)}.") for k, p in enumerate(passages) for j in (0, 1)]
+    rows += [(90, f"{words('y', 5)} {words('h', 49)} end."), (91, f"{words('z', 5)} {words('h', 49)} stop."), (92, "ha " * 200)]
+    got = repeated_sentences.remove_repeated(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    got = {r.doc_id: (r.text, r.removed_sentences) for r in got.collect()}
+    wanted = {i: (text, 0) for i, text in rows}
+    for k, sentences in enumerate([3, 1, 2, 30]):
+        wanted[10 * k + 1] = (f"{words(f'u{k}1x', 7)} {words(f'v{k}1x', 8)}.", sentences)
+    assert got == wanted | {92: ("ha " * 50, 1)}
+
+
 def test_licenses(spark):
     rows = [
         (1, "Text.\nReleased under the MIT License."),
