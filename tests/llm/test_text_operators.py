@@ -154,6 +154,16 @@ def test_licenses(spark):
     ]
 
 
+def test_wrapped_license_notices(spark):
+    rows = [
+        (1, "/*\n * Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that\n */"),
+        (2, "# This Source Code Form is subject to the terms of the Mozilla Public\n# License, v. 2.0. If a copy"),
+        (3, "Redistribution and use in source\n" + "and so on\n" * 9 + "binary forms with or without modification are permitted"),
+    ]
+    got = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id bigint, text string")).orderBy("doc_id").collect()
+    assert [(r.base_labels, r.labels, r.score) for r in got] == [("", "bsd", 1.0), ("", "mpl-2", 1.0), ("", "", 0.0)]
+
+
 def test_text_operators_take_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id bigint, text string")
     vocabulary = trie_bpe.read_vocabulary(FILE)

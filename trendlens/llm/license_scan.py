@@ -1,7 +1,9 @@
-"""License notices in documents: exact phrases, and lines that hold most of a known notice.
+"""License notices in documents: exact phrases, and places that hold most of a known notice.
 
 Each line of a document is a set of words, and so is each notice.  A line
-matches a notice when it contains at least a given share of its words.  The join
+matches a notice when it contains at least a given share of its words.  Notices
+are often wrapped, so windows of a notice's length that run across line breaks
+are compared like lines; one starts at each word of the notice.  The join
 is exact and skips most lines: the words of a notice are ordered by how rare they
 are in the corpus, and a matching line must hold one of the first few (prefix
 filter), have enough words (length filter) and, from its first shared word on,
@@ -46,12 +48,12 @@ def word_frequencies(docs: DataFrame, words: list) -> dict:
 
 
 def notice_prefixes(frequencies: dict, threshold: float) -> list:
-    """For each notice: its label, its words from rare to common, how many a line must hold, and the prefix."""
+    """For each notice: its label, its words from rare to common, how many a line must hold, the prefix, and its length."""
     out = []
     for label, notice in NOTICES:
         words = sorted(set(notice.split()), key=lambda w: (frequencies[w], w))
         needed = math.ceil(threshold * len(words) - 1e-9)
-        out.append((label, words, needed, words[: len(words) - needed + 1]))
+        out.append((label, words, needed, words[: len(words) - needed + 1], len(notice.split())))
     return out
 
 
@@ -74,6 +76,18 @@ def _line_match(line: Column, words: list, needed: int, prefix: list) -> Column:
     return F.when(enough & reachable, F.when(shared >= needed, shared / len(words)))
 
 
+def _window_match(text: Column, known: Column, words: list, needed: int, prefix: list, length: int) -> Column:
+    """The largest share of a notice's words in ``length`` words of a text in a row, if that is enough; else null.
+
+    ``known`` has the distinct words of the text that are in any notice.
+    """
+    notice = F.array(*map(F.lit, words))
+    starts = F.filter(F.sequence(F.lit(0), F.size(text) - 1), lambda k: F.array_contains(notice, F.get(text, k)))
+    windows = F.transform(starts, lambda k: F.array_distinct(F.slice(text, k + 1, F.lit(length))))
+    best = F.array_max(F.transform(windows, lambda window: _line_match(window, words, needed, prefix)))
+    return F.when(F.size(F.array_intersect(known, notice)) >= needed, best)
+
+
 def scan_licenses(docs: DataFrame, threshold: float = CONTAINMENT) -> DataFrame:
     """Every row of ``docs`` with the licenses its text names.
 
@@ -96,13 +110,14 @@ def scan_licenses(docs: DataFrame, threshold: float = CONTAINMENT) -> DataFrame:
     base_labels = F.array_compact(F.array(*(F.when(named[p], F.lit(label)) for p, label in PHRASES.items())))
 
     # Only texts with a phrase, or a word of some notice's prefix, can name a license; most have none.
-    rare = sorted({w for *_, prefix in notices for w in prefix})
+    rare = sorted({w for *_, prefix, _ in notices for w in prefix})
     likely_text = F.rlike(padded, F.lit(f" (?:{'|'.join([*PHRASES, *rare])}) "))
     lines = F.transform(F.split("text", "\n"), lambda line: F.array_distinct(F.split(plain_words(line), " ")))
     likely = F.filter(lines, lambda line: F.arrays_overlap(line, F.array(*map(F.lit, rare))))
 
-    def best_share(words: list, needed: int, prefix: list) -> Column:
-        return F.array_max(F.transform("lines", lambda line: _line_match(line, words, needed, prefix)))
+    def best_share(notice: list, needed: int, prefix: list, length: int) -> Column:
+        in_line = F.array_max(F.transform("lines", lambda line: _line_match(line, notice, needed, prefix)))
+        return F.greatest(in_line, _window_match(words, F.col("known"), notice, needed, prefix, length))
 
     shares = F.array(*(F.struct(best_share(*rest).alias("share"), F.lit(label).alias("label")) for label, *rest in notices))
     labels = F.array_union("base_labels", F.transform("matched", lambda m: m.label))
@@ -115,7 +130,8 @@ def scan_licenses(docs: DataFrame, threshold: float = CONTAINMENT) -> DataFrame:
     return plain_texts.unionByName(
         rows.where(likely_text)
         .withColumn("words", F.split("plain", " "))
-        .select("source", n_words.alias("n_words"), places.alias("places"), base_labels.alias("base_labels"), likely.alias("lines"))
+        .withColumn("known", F.array_intersect("words", F.array(*map(F.lit, vocabulary))))
+        .select("source", "words", "known", n_words.alias("n_words"), places.alias("places"), base_labels.alias("base_labels"), likely.alias("lines"))
         .withColumn("matched", F.filter(shares, lambda m: m.share.isNotNull()))
         .select(
             "source.*",
