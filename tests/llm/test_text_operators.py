@@ -58,6 +58,19 @@ def test_join_sets_links_what_all_pairs_link():
         assert groups(shingle_join.join_sets(sets, open_), start) == groups(every, start)
 
 
+def test_unlinked_sets_meet_all_others_in_bounded_tasks(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "BLOCK_SETS", 20)
+    # Regions by their number of linked and of unlinked sets.
+    regions = {1: (1, 150), 2: (90, 3), 3: (45, 45), 4: (1, 1)}
+    rows = [(1000 * root + k, root, k < linked) for root, (linked, open_) in regions.items() for k in range(linked + open_)]
+    tasks = {}
+    for r in shingle_join._block_pairs(spark.createDataFrame(rows, "id bigint, root bigint, linked boolean")).collect():
+        tasks.setdefault((r.root, r.one, r.other), set()).add(r.id)
+    assert max(map(len, tasks.values())) <= 80
+    met = {(a, b) for ids in tasks.values() for a in ids for b in ids}
+    assert all((a, b) in met for a, root, linked in rows if not linked for b, same, _ in rows if same == root)
+
+
 def test_encoding_equals_the_tokenizer_and_decodes_back(spark):
     rng = random.Random(1)
     # Made-up strings of characters that the split pattern treats apart.

@@ -12,8 +12,8 @@ from every other:
   connected by such shingles form a region, and no link leaves a region.
 
 Each region has a pivot.  Sets linked with it are in its component and need no
-comparison among each other.  The others meet every set of the region in chunks
-of bounded size; there, further pivots and the triangle inequality name the few
+comparison among each other.  The others meet every set of the region in pairs of
+blocks of bounded size; there, further pivots and the triangle inequality name the few
 sets that can be near enough, which are compared exactly.
 """
 
@@ -37,8 +37,8 @@ SIMILAR = 80
 COUNTED_SHINGLES = 2_000_000
 #: Bytes of text within which repeated shingles are sent once.
 SENT_TOGETHER = 1 << 20
-#: Sets of a region that one task joins at a time, besides those no pivot has linked.
-CHUNK_SETS = 2000
+#: Sets in a block, about; a task joins two blocks of a region at a time.
+BLOCK_SETS = 2000
 #: Size of the fixed bit map that tells tasks which documents to look at again.
 MAP_BITS = 26
 #: Pivots whose distances name the sets that can be near.
@@ -237,6 +237,22 @@ def join_sets(grams: list, open_: np.ndarray, similar: int = SIMILAR) -> list:
     return links
 
 
+def _block_pairs(measured: DataFrame) -> DataFrame:
+    """Each set of ``measured`` (``id, root, linked``) once for each pair of blocks, ``one`` and ``other``, that it is in.
+
+    Blocks hold either linked or open sets, the open ones first.  Every open set
+    meets every set of its region; two blocks of linked sets don't meet.
+    """
+    sizes = measured.groupBy("root").agg(F.count_if("linked").alias("closed"), F.count_if(~F.col("linked")).alias("open")).where("open > 0")
+    sizes = sizes.select("root", F.ceil(F.col("open") / BLOCK_SETS).alias("opens"), F.ceil(F.col("closed") / BLOCK_SETS).alias("closes"))
+    placed = measured.join(sizes, "root").withColumn("spot", F.xxhash64("id"))
+    placed = placed.withColumn("block", F.expr("if(linked, opens + pmod(spot, closes), pmod(spot, opens))"))
+    # A pair of blocks also joins each with itself, so a block is paired with itself only if it is alone.
+    others = F.expr("filter(sequence(0L, if(linked, opens, opens + closes) - 1), k -> k <> block or opens + closes = 1)")
+    placed = placed.withColumn("with", F.explode(others))
+    return placed.withColumn("one", F.least("block", "with")).withColumn("other", F.greatest("block", "with"))
+
+
 def _links(sets: DataFrame, regions: DataFrame, similar: int) -> DataFrame:
     """Links ``a, b`` that connect the similar sets of each region."""
     placed = sets.join(regions, sets.id == regions.node).select("id", "grams", "root")
@@ -253,12 +269,6 @@ def _links(sets: DataFrame, regions: DataFrame, similar: int) -> DataFrame:
 
     measured = placed.join(pivots, "root").select("id", "grams", "root", "pivot")
     measured = written(measured.mapInArrow(compare, "id bigint, grams binary, root bigint, linked boolean"), "pivots")
-    sizes = measured.groupBy("root").agg(F.count("*").alias("size"), F.count_if(~F.col("linked")).alias("open")).where("open > 0")
-    chunks = F.ceil(F.col("size") / CHUNK_SETS)
-    own = F.array(F.pmod(F.xxhash64("id"), chunks))
-    every = F.sequence(F.lit(0).cast("bigint"), chunks - 1)
-    dealt = measured.join(sizes, "root").withColumn("chunk", F.explode(F.when(F.col("linked"), own).otherwise(every)))
-
     def join(table: pa.Table) -> pa.Table:
         table = table.sort_by("id")
         ids, open_ = np.asarray(table["id"]), ~np.asarray(table["linked"])
@@ -266,7 +276,8 @@ def _links(sets: DataFrame, regions: DataFrame, similar: int) -> DataFrame:
         found = found.reshape(-1, 2)
         return pa.table({"a": ids[found[:, 0]], "b": ids[found[:, 1]]})
 
-    more = dealt.select("root", "chunk", "id", "grams", "linked").groupBy("root", "chunk").applyInArrow(join, "a bigint, b bigint")
+    dealt = _block_pairs(measured).select("root", "one", "other", "id", "grams", "linked")
+    more = dealt.groupBy("root", "one", "other").applyInArrow(join, "a bigint, b bigint")
     return measured.where("linked").select(F.col("id").alias("a"), F.col("root").alias("b")).unionByName(more)
 
 
