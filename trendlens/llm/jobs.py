@@ -11,6 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from trendlens.llm import (
     hamming_search,
@@ -19,9 +20,12 @@ from trendlens.llm import (
     repeated_sentences,
     sequence_packing,
     shingle_join,
+    source_mixing,
+    spelling_variants,
     toxic_spans,
     trie_bpe,
     vector_graph,
+    whitening,
 )
 from trendlens.llm.labelled import held_out
 from trendlens.sources.tables import read_table
@@ -88,3 +92,22 @@ def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents without the sentences that an earlier document has in the same surroundings."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return repeated_sentences.remove_repeated(docs)
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a mixture takes each document; the sources by name, null last, weigh 1, 2, 3, 1 and so on."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
+    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source")))
+    weights = docs.select("source").distinct().withColumn("weight", (place - 1) % 3 + 1)
+    mixed = source_mixing.mix_sources(docs, weights)
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "copies")
+
+
+def usual_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usual spelling of every word in the documents."""
+    return spelling_variants.group_spellings(spelling_variants.document_words(read_table(spark, data_dir, "documents")))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings by their first 32 whitened components."""
+    return whitening.whiten(whitening.fixed_point(read_table(spark, data_dir, "embeddings")))
