@@ -176,7 +176,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, most: float = 3.0) -> DataF
     full = F.col("size") * F.col("rows") * PARTS
     open_ = items.where("size > 0").withColumns({"full": full, "part": F.round((F.col("rate") % 1) * full).cast("bigint")})
     groups = sources.agg(F.max("groups")).first()[0] or 0
-    up = _rounded_up(open_.select("source", "groups", "id", "id_hash", "full", "part"), groups).withColumn("more", F.lit(1))
+    up = _rounded_up(open_.select("source", "groups", "id", "id_hash", "full", "part"), groups).withColumn("more", F.lit(1)).hint("merge")
     copies = F.floor("rate") + F.coalesce("more", F.lit(0))
     return (
         items.join(up, "id", "left")
