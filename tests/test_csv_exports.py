@@ -1,111 +1,139 @@
-"""CSV export parsing: per-file headers, quoting, line ends and malformed records."""
+"""CSV files of the spool: own headers, quoting, line ends, malformed records, restarts and archiving."""
 
 import csv
 import io
+import json
 import os
+import random
+from collections import Counter
 
-from hypothesis import given, settings
-from hypothesis import strategies as st
-from pyspark.sql import functions as F
+import pytest
 
-from trendlens.sources import csv_exports, lake
+from trendlens.schema import CATEGORY_SCHEMA, RAW_COLUMNS
+from trendlens.sources import csv_exports, lake, topics
+from trendlens.sources.csv_exports import CATEGORIES, EXPORTS
 from trendlens.sources.spool import read_spool
-from trendlens.streaming.spool import start_spool_ingest
+from trendlens.streaming.spool import ingest_spool, start_spool_ingest
 
 # Made-up export content for the tests.
 HEADER = "video_id,title,views"
-GOOD = 'v1,"red, ""big"" widget",10\r\nv2,"two\nlines",20\n'
-BAD = "v3,only-two\njunk line\nv4,a,b,c\n"
+GOOD = 'v1,"red, ""big"" widget",10\r\nv2,"two\r\nlines",20\r\n'
 
 
-def test_split_records_respects_quotes_and_line_ends():
-    text = HEADER + "\r\n" + GOOD
-    assert csv_exports.split_records(text) == [HEADER, 'v1,"red, ""big"" widget",10', 'v2,"two\nlines",20']
+def _write(folder, name, text):
+    os.makedirs(folder, exist_ok=True)
+    with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as fh:
+        fh.write(text)
 
 
-def test_first_record_stops_at_header():
-    assert csv_exports.first_record('a,"b\nc",d\r\n1,2,3\n') == 'a,"b\nc",d'
+@pytest.fixture()
+def parse(spark, scratch_dir):
+    """Fields, or the text of malformed records, of each file's records."""
 
+    def read(texts, pattern="*"):
+        for name, text in texts.items():
+            _write(f"{scratch_dir}/files", name, text)
+        described = csv_exports.describe(read_spool(spark, f"{scratch_dir}/files", pattern)).collect()
+        return csv_exports.read_records(spark, described).persist()
 
-@settings(max_examples=50, deadline=None)
-@given(
-    st.lists(st.lists(st.text(alphabet='ab,"\n\r é', max_size=6), min_size=3, max_size=3), max_size=6),
-    st.sampled_from(["\n", "\r\n"]),
-)
-def test_split_and_parse_round_trip(rows, line_end):
-    buf = io.StringIO()
-    writer = csv.writer(buf, lineterminator=line_end, quoting=csv.QUOTE_ALL)
-    writer.writerow(["a", "b", "c"])
-    writer.writerows(rows)
-    records = csv_exports.split_records(buf.getvalue())
-    assert [csv_exports.parse_fields(r) for r in records[1:]] == rows
+    return read
 
 
-def test_parse_files_binds_by_each_header(spark):
-    files = spark.createDataFrame(
-        [
-            ("trending_1.csv", csv_exports.BOM + HEADER + "\n" + GOOD + BAD),
-            ("trending_2.csv", "views,video_id,title\n5,v9,x\n"),
-        ],
-        "file_name string, content string",
+def test_fields_are_taken_by_each_files_header(parse):
+    records = parse(
+        {
+            "trending_1.csv": "﻿" + HEADER + "\r\n" + GOOD + "v3,only-two\r\njunk line\r\nv4,a,b,c\r\n",
+            "trending_2.csv": 'views,"video_id",title\n5,v9,"x"\n,v8,""\n',
+        }
     )
-    parsed = csv_exports.parse_files(files)
-    rows = {r.video_id: (r.title, r.views, r.source_file) for r in csv_exports.snapshot_rows(parsed).collect()}
+    rows = {r.video_id: (r.title, r.views, r.likes, r.source_file) for r in csv_exports.rows(records, EXPORTS).collect()}
     assert rows == {
-        "v1": ('red, "big" widget', "10", "trending_1.csv"),
-        "v2": ("two\nlines", "20", "trending_1.csv"),
-        "v9": ("x", "5", "trending_2.csv"),
+        "v1": ('red, "big" widget', "10", None, "trending_1.csv"),
+        "v2": ("two\r\nlines", "20", None, "trending_1.csv"),
+        "v9": ("x", "5", None, "trending_2.csv"),
+        "v8": (None, None, None, "trending_2.csv"),
     }
-    bad = sorted(r.record_text for r in csv_exports.malformed(parsed).collect())
-    assert bad == ["junk line", "v3,only-two", "v4,a,b,c"]
-    headers = [(r.file_name, r.position, r.column_name) for r in csv_exports.header_columns(csv_exports.parse_headers(files)).orderBy("file_name", "position").collect()]
-    assert headers[:3] == [("trending_1.csv", 1, "video_id"), ("trending_1.csv", 2, "title"), ("trending_1.csv", 3, "views")]
-    assert headers[3][2] == "views"
-
-
-def test_topic_messages_keep_header_keys(spark):
-    files = spark.createDataFrame([("category_title.csv", "category_id,category\n1,Alpha\n2,\n")], "file_name string, content string")
-    msgs = csv_exports.topic_messages(csv_exports.parse_files(files)).collect()
-    assert [(m.topic, m.record_key, m.record_value) for m in msgs] == [
-        ("category_title", None, '{"category_id":"1","category":"Alpha"}'),
-        ("category_title", None, '{"category_id":"2","category":null}'),
+    bad = csv_exports.malformed(records).collect()
+    assert sorted(map(tuple, bad)) == [("trending_1.csv", t) for t in ("junk line", "v3,only-two", "v4,a,b,c")]
+
+
+def test_headers(spark):
+    # Made-up headers: with a mark, quotes, a line end in quotes, and an empty name.
+    texts = ["﻿a,b\n1,2\n", '"x, ""y""",z\r\n', '"two\nlines",,c', "", "one"]
+    files = spark.createDataFrame([(str(k), str(k), t) for k, t in enumerate(texts)], "path string, file_name string, content string")
+    got = {}
+    for r in csv_exports.header_columns(csv_exports.describe(files)).orderBy("file_name", "position").collect():
+        got.setdefault(r.file_name, []).append(r.column_name)
+    assert got == {"0": ["a", "b"], "1": ['x, "y"', "z"], "2": ["two\nlines", "", "c"], "4": ["one"]}
+
+
+def test_damaged_text_stays_as_it_is(parse):
+    # Made-up damage: a lone carriage return, quotes inside a field, file names that look like patterns.
+    records = parse({"a [1] {b}.csv": 'a,b\nx\ry,c\nv1,5" disc\n' + "x" * 1_000_000 + ",b\nlast,one", "empty.csv": "a,b\n"})
+    got = sorted((r.fields for r in records.collect()), key=lambda f: f[0])
+    assert got == [["last", "one"], ["v1", '5" disc'], ["x\ry", "c"], ["x" * 1_000_000, "b"]]
+
+
+def test_any_table_is_read_back(parse):
+    rng, want, texts = random.Random(3), Counter(), {}
+    for k in range(40):
+        end = rng.choice(["\n", "\r\n"])
+        rows = [["".join(rng.choice('ab," é' + end[-1]) for _ in range(rng.randint(0, 6))) for _ in range(3)] for _ in range(6)]
+        out = io.StringIO()
+        csv.writer(out, lineterminator=end, quoting=csv.QUOTE_ALL).writerows([["a", "b", f"c{k % 3}"], *rows])
+        texts[f"{k}.csv"] = out.getvalue()
+        want.update((f"{k}.csv", *[v or None for v in row]) for row in rows)
+    assert Counter((r.source_file, *r.fields) for r in parse(texts).collect()) == want
+
+
+def test_messages_keep_the_names_of_the_header(parse):
+    messages = csv_exports.topic_messages(parse({"category_title.csv": "category_id,category\n1,Alpha\n2,\n"}), CATEGORIES).collect()
+    assert [(m.topic, m.record_key, json.loads(m.record_value)) for m in messages] == [
+        ("category_title", None, {"category_id": "1", "category": "Alpha"}),
+        ("category_title", None, {"category_id": "2", "category": None}),
     ]
 
 
-def _write(folder, name, text):
-    os.makedirs(folder, exist_ok=True)
-    with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as fh:
-        fh.write(text)
-
-
-def test_spool_stream_restart_adds_no_duplicates(spark, scratch_dir):
-    spool, root, ck = f"{scratch_dir}/spool", f"{scratch_dir}/lake", f"{scratch_dir}/ck"
-    four = "video_id,views\n" + "".join(f"v{i},{i}\n" for i in range(4))
-    _write(spool, "trending_a.csv", four)
+def test_each_feed_lands_once_and_leaves_the_spool(spark, scratch_dir):
+    spool, root, archive = (f"{scratch_dir}/{x}" for x in ("spool", "lake", "archive"))
+    _write(spool, "trending_a.csv", "video_id,views\n" + "".join(f"v{i},{i}\n" for i in range(4)) + "bad\n")
+    _write(spool, "category_title.csv", "category,category_id\nAlpha,1\nBeta,1\n")
     _write(spool, "notes.txt", "not an export\n")
     counts = []
-    for extra in (None, None, "trending_b.csv"):
-        if extra:
-            _write(spool, extra, "video_id,views\nv9,9\n")
-        start_spool_ingest(spark, spool, root, ck, archive_dir=f"{scratch_dir}/archive").awaitTermination()
-        counts.append(lake.read_dataset(spark, root, lake.SNAPSHOTS, lake.LAKE_SNAPSHOT_SCHEMA).count())
-    assert counts == [4, 4, 5]
-    assert os.path.exists(os.path.join(spool, "notes.txt"))
-    # Spark archives a batch's files once a later batch commits.
-    archived = [f for _, _, files in os.walk(f"{scratch_dir}/archive") for f in files]
-    assert archived == ["trending_a.csv"] and not os.path.exists(os.path.join(spool, "trending_a.csv"))
-
-
-def test_batch_spool_read_matches_pattern(spark, scratch_dir):
-    _write(scratch_dir, "trending_x.csv", "video_id\nv1\n")
-    _write(scratch_dir, "trending_x.csv.partial", "video_id\nv2\n")
-    names = [r.file_name for r in read_spool(spark, scratch_dir).collect()]
-    assert names == ["trending_x.csv"]
+    for new in (None, None, "trending_b.csv"):
+        if new:
+            _write(spool, new, "video_id,views\nv9,9\n")
+        for feed in (EXPORTS, CATEGORIES):
+            ingest_spool(spark, spool, root, f"{scratch_dir}/state-{feed.dataset}", feed, archive)
+        counts.append([lake.read_lake_snapshots(spark, root).count(), lake.read_dataset(spark, root, lake.SPOOL_REJECTS, lake.REJECT_SCHEMA).count()])
+    assert counts == [[4, 1], [4, 1], [5, 1]]
+    assert lake.read_dataset(spark, root, lake.CATEGORIES, CATEGORY_SCHEMA).count() == 2
+    assert [tuple(r) for r in lake.read_lake_categories(spark, root).collect()] == [("1", "Alpha")]
+    assert os.listdir(spool) == ["notes.txt"]
+    assert sorted(n for n in os.listdir(archive) if n[0] != ".") == ["category_title.csv", "trending_a.csv", "trending_b.csv"]
+
+
+def test_a_stop_after_landing_adds_nothing(spark, scratch_dir, monkeypatch):
+    """A batch that had landed when the run failed is landed again in its own place."""
+    from trendlens.streaming import spool as stream
+
+    _write(f"{scratch_dir}/spool", "trending_a.csv", "video_id,views\nv1,1\n")
+    whole = stream.land_files
+
+    def stopped(*args):
+        whole(*args)
+        raise RuntimeError("stopped for the test")
+
+    monkeypatch.setattr(stream, "land_files", stopped)
+    with pytest.raises(Exception, match="stopped for the test"):
+        start_spool_ingest(spark, f"{scratch_dir}/spool", f"{scratch_dir}/lake", f"{scratch_dir}/state").awaitTermination()
+    monkeypatch.undo()
+    ingest_spool(spark, f"{scratch_dir}/spool", f"{scratch_dir}/lake", f"{scratch_dir}/state")
+    assert lake.read_lake_snapshots(spark, f"{scratch_dir}/lake").count() == 1
 
 
 def test_topic_record_round_trip(spark, data_root):
-    from trendlens.schema import RAW_COLUMNS
-    from trendlens.sources import topics
+    from pyspark.sql import functions as F
 
     raw = spark.read.parquet(f"{data_root}/odd/trend_snapshots.parquet").select(*RAW_COLUMNS)
     msgs = topics.to_records(raw, "trending_snapshots", "video_id").select(

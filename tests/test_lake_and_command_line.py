@@ -1,4 +1,4 @@
-"""Lake round trips (Avro and Parquet) and the fixed-header CSV reader."""
+"""Lake round trips (Avro and Parquet) and the command line."""
 
 import os
 
@@ -6,7 +6,6 @@ import pytest
 
 from trendlens.schema import CATEGORY_SCHEMA
 from trendlens.sources import lake
-from trendlens.sources.spool import header_schema, read_csv
 
 
 @pytest.mark.parametrize("fmt", ["avro", "parquet"])
@@ -20,18 +19,6 @@ def test_lake_round_trip(spark, data_root, scratch_dir, fmt):
     assert len(files) >= 4
 
 
-def test_read_csv_splits_rejects(spark, scratch_dir):
-    # Made-up category file with a quoted comma, a doubled quote, a line break and two bad records.
-    text = 'category_id,category\n1,"Films, short"\n2,"say ""hi"""\n3,"two\nlines"\nonly-one-field\n4,a,b\n'
-    with open(os.path.join(scratch_dir, "cats.csv"), "w", newline="") as fh:
-        fh.write(text)
-    schema = header_schema(spark, scratch_dir, "cats.csv")
-    assert schema.fieldNames() == ["category_id", "category"]
-    rows, rejects = read_csv(spark, scratch_dir, schema, "cats.csv")
-    assert sorted(tuple(r) for r in rows.collect()) == [("1", "Films, short"), ("2", 'say "hi"'), ("3", "two\nlines")]
-    assert sorted(r.record_text.strip() for r in rejects.collect()) == ["4,a,b", "only-one-field"]
-
-
 def test_command_line_parses():
     from trendlens.__main__ import main
 

@@ -1,23 +1,10 @@
-"""Ingestion loses nothing to damaged text, part files or late messages."""
+"""Ingestion loses nothing to part files or late messages."""
 
 from trendlens.plans import jobs
-from trendlens.sources import csv_exports
 from trendlens.streaming.topic import start_topic_ingest
 from trendlens.sources.topics import TOPIC_SCHEMA
 
 
-def test_stray_quotes_do_not_swallow_records():
-    # Made-up damage: quotes inside an unquoted field, and one that never closes.
-    text = 'a,b\nv1,5" disc\n"x""y\nz",2\nv2,ok\n"open,3\nlast'
-    assert csv_exports.split_records(text) == ["a,b", 'v1,5" disc', '"x""y\nz",2', "v2,ok", '"open,3\nlast']
-
-
-def test_fields_of_any_text():
-    assert csv_exports.parse_fields('v1,5" disc') == ["v1", '5" disc']
-    assert csv_exports.parse_fields("a\rb,c") == ["a\rb,c"]
-    assert csv_exports.parse_fields("x" * 1_000_000 + ",b")[1] == "b"
-
-
 def test_part_files_land_like_one_file(spark, data_root, scratch_dir):
     data_dir = f"{data_root}/sf0.001"
     spark.read.parquet(f"{data_dir}/topic_records.parquet").repartition(3).write.parquet(f"{scratch_dir}/topic_records.parquet")

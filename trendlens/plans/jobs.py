@@ -346,32 +346,10 @@ def get_insight_section(
 # --- ingestion --------------------------------------------------------------------
 
 
-def _spool_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "spool_files").select("file_name", "content")
-
-
 def snapshot_header_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Header column names of every export file, in their own order."""
-    files = csv_exports.matching(_spool_table(spark, data_dir))
-    return csv_exports.header_columns(csv_exports.parse_headers(files))
-
-
-def spool_csv_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One topic message per well-formed record of the export and category files."""
-    files = _spool_table(spark, data_dir)
-    wanted = files.where(
-        F.col("file_name").rlike(csv_exports.EXPORT_REGEX) | (F.col("file_name") == csv_exports.CATEGORY_FILE)
-    )
-    return csv_exports.topic_messages(csv_exports.parse_files(wanted))
-
-
-def category_file_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the category file from the spool into the lake category dataset and read it back."""
-    files = _spool_table(spark, data_dir).where(F.col("file_name") == csv_exports.CATEGORY_FILE)
-    rows = csv_exports.category_rows(csv_exports.parse_files(files))
-    lake_root = f"{run_dir(spark, 'category-load')}/lake"
-    lake.write_batch(rows, lake_root, lake.CATEGORIES, "spool", 0)
-    return lake.read_dataset(spark, lake_root, lake.CATEGORIES, CATEGORY_SCHEMA)
+    files = read_table(spark, data_dir, "spool_files").where(F.col("file_name").rlike(r"^trending_.*\.csv$"))
+    return csv_exports.header_columns(csv_exports.describe(files.withColumn("path", F.col("file_name"))))
 
 
 def land_topic_records(spark: SparkSession, data_dir: str, restarts: int = 1) -> str:

@@ -38,3 +38,15 @@ def subfolders(spark: SparkSession, path: str) -> list:
 def batch_ids(spark: SparkSession, path: str) -> list:
     """Sorted ids of the ``batch=<id>`` folders under ``path``."""
     return sorted(int(n.split("=", 1)[1]) for n in subfolders(spark, path) if n.startswith("batch="))
+
+
+def move(spark: SparkSession, path: str, target: str) -> bool:
+    """Move a file within its filesystem; False if there is none.  An existing target is never replaced."""
+    fs, source = _fs_and_path(spark, path)
+    if not fs.exists(source):
+        return False
+    _, goal = _fs_and_path(spark, target)
+    fs.mkdirs(goal.getParent())
+    if fs.exists(goal) or not fs.rename(source, goal):
+        raise OSError(f"{path} can't be moved to {target}")
+    return True

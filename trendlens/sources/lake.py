@@ -13,9 +13,10 @@ the ``avro`` format.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trendlens.schema import RAW_SCHEMA
+from trendlens.schema import CATEGORY_SCHEMA, RAW_SCHEMA
 from trendlens.sources import files
 
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
@@ -26,6 +27,8 @@ SNAPSHOT_REJECTS = "snapshot_rejects"
 MESSAGE_REJECTS = "message_rejects"
 MESSAGE_LEDGER = "message_ledger"
 SPOOL_REJECTS = "spool_rejects"
+CATEGORY_REJECTS = "category_rejects"
+DELIVERIES = "deliveries"
 
 # Landed snapshot records: the text columns plus where each record came from.
 LAKE_SNAPSHOT_SCHEMA = T.StructType(
@@ -37,6 +40,11 @@ LAKE_SNAPSHOT_SCHEMA = T.StructType(
     ]
 )
 
+REJECT_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in ("source_file", "record_text")])
+
+# Consumed files: the stream that took them, their name, and a digest of their content.
+DELIVERY_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in ("feed", "file_name", "fingerprint")])
+
 
 def resolve_format(spark: SparkSession, fmt: str) -> str:
     """Map ``avro`` to a usable data source name (the short name needs the avro module registered)."""
@@ -89,3 +97,13 @@ def read_dataset(
     df = spark.read.format(resolve_format(spark, fmt)).option("basePath", path).load(path)
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
+
+def read_lake_snapshots(spark: SparkSession, lake_root: str, fmt: str = "parquet") -> DataFrame:
+    """All landed snapshot records, from files and topics, in their text columns."""
+    return read_dataset(spark, lake_root, SNAPSHOTS, RAW_SCHEMA, fmt)
+
+
+def read_lake_categories(spark: SparkSession, lake_root: str, fmt: str = "parquet") -> DataFrame:
+    """The landed categories, each id once; of several names the first by code points counts."""
+    landed = read_dataset(spark, lake_root, CATEGORIES, CATEGORY_SCHEMA, fmt)
+    return landed.groupBy("category_id").agg(F.min("category").alias("category"))
