@@ -2,6 +2,8 @@
 
 import datetime
 
+import pytest
+
 from trendlens.operators import channel_totals, latest, type_snapshots
 from trendlens.plans import jobs, merge
 from trendlens.sources import lake
@@ -60,6 +62,36 @@ def test_upsert_semantics(spark, scratch_dir):
     ]
 
 
+def test_a_merge_that_stops_is_done_again(spark, data_root, scratch_dir, monkeypatch):
+    """Stopped after its rows were written: the table is as before, and the rerun adds nothing twice."""
+    from trendlens.schema import RAW_COLUMNS
+    from trendlens.sources import files
+
+    cats, table, root = jobs.read_categories(spark, f"{data_root}/odd"), f"{scratch_dir}/latest", f"{scratch_dir}/lake"
+    raw = jobs.read_snapshots(spark, f"{data_root}/odd").select(*RAW_COLUMNS)
+    # The same rows land twice, so a batch merged twice would add rows of equal dates.
+    for batch in range(2):
+        lake.write_batch(raw, root, lake.SNAPSHOTS, "spool", batch)
+        before, write = merge.versions(spark, table), files.write_new
+
+        def stopped(*args):
+            raise RuntimeError("stopped for the test")
+
+        monkeypatch.setattr(files, "write_new", stopped)
+        with pytest.raises(RuntimeError):
+            merge.merge_landed(spark, table, root, cats, 4)
+        monkeypatch.setattr(files, "write_new", write)
+        assert merge.versions(spark, table) == before
+        assert merge.merge_landed(spark, table, root, cats, 4) == [f"source=spool/batch={batch}"]
+        assert merge.merge_landed(spark, table, root, cats, 4) == []
+        want = latest(type_snapshots(raw if batch == 0 else raw.union(raw), cats))
+        got = merge.read_latest_table(spark, table)
+        assert want.exceptAll(got).count() == 0 and got.exceptAll(want).count() == 0
+    assert merge.versions(spark, table) == [0, 1]
+    first = merge.read_latest_table(spark, table, 0)
+    assert first.exceptAll(latest(type_snapshots(raw, cats))).count() == 0
+
+
 def test_state_in_several_batches_with_compaction(spark, data_root, scratch_dir):
     import os
 

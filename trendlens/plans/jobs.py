@@ -391,6 +391,11 @@ def stream_landed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_stream.landed_counts(lake.read_dataset(spark, root, lake.MESSAGE_LEDGER, topic_stream.LEDGER_SCHEMA))
 
 
+def topic_offset_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unbroken runs of received offsets per topic partition; what is missing between them was lost."""
+    return topic_stream.offset_ledger(spark, land_topic_records(spark, data_dir))
+
+
 def run_latest_state(spark: SparkSession, data_dir: str, restarts: int = 1) -> str:
     """Run the streaming latest-state job over the stored messages; returns its output root."""
     base = run_dir(spark, "latest-state")

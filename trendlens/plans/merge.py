@@ -1,106 +1,110 @@
-"""A table of each video's latest snapshot, kept up to date by upserts.
+"""A table of each video's latest snapshot, kept up to date by upserts, in versions.
 
-The table is Parquet partitioned by a hash bucket of ``video_id``.  An upsert
-reduces the new rows to their latest per video, reads only the buckets those
-videos fall in (partition pruning), recomputes the latest rows over stored and
-new rows, and overwrites just those buckets (dynamic partition overwrite).  The
-recomputed buckets are checkpointed before the overwrite, so the write never
-reads the files it replaces.
+Rows lie in hash buckets of ``video_id``.  An upsert reduces the new rows to their
+latest per video, reads only the buckets those videos fall in, and writes these
+anew, into a folder of its own.  Then one small file makes the new version: it names the
+folder of every bucket and how far each lake source has been merged.  Rows and
+progress thus appear together: a merge that stops before leaves the version
+before as it was, and the next merge does its work again.  Nothing is replaced, so
+earlier versions stay readable.
 
 Merge semantics per video: a newer date replaces all stored rows; an equal date
-adds the rows; an older date changes nothing.  Landed lake batches that have
-been merged are recorded beside the table, so merging the lake again with no new
-batches leaves the table unchanged.
+adds the rows; an older date changes nothing.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlens.operators.latest import latest
 from trendlens.operators.prepare import type_snapshots
-from trendlens.schema import RAW_COLUMNS, TYPED_COLUMNS
 from trendlens.plans.sizing import estimated_buckets
-from trendlens.session import shared_dir
+from trendlens.schema import RAW_COLUMNS, TYPED_COLUMNS, TYPED_SCHEMA
 from trendlens.sources import files, lake
 
 # Target size of one bucket when the table is first created.
 BUCKET_BYTES = 256 * 1024 * 1024
 
 
+@dataclass
+class Version:
+    """What a version file says: the folder of each bucket, and the last merged batch of each lake source."""
+
+    number: int = -1
+    buckets: int = 0
+    folders: dict = field(default_factory=dict)
+    merged: dict = field(default_factory=dict)
+
+
 def _bucket(buckets: int):
     return F.pmod(F.xxhash64("video_id"), F.lit(buckets)).cast("int")
 
 
-def read_latest_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The stored latest rows in the typed columns."""
-    return spark.read.parquet(f"{table_path}/rows").select(*TYPED_COLUMNS)
-
-
-def table_buckets(spark: SparkSession, table_path: str, incoming: DataFrame, buckets: int | None = None) -> int:
-    """The table's bucket count: recorded at creation, sized from the first load's estimated bytes."""
-    layout = f"{table_path}/layout"
-    if files.exists(spark, layout):
-        return int(spark.read.parquet(layout).first()["buckets"])
-    if buckets is None:
-        buckets = estimated_buckets(incoming, BUCKET_BYTES)
-    spark.createDataFrame([(buckets,)], "buckets int").coalesce(1).write.mode("errorifexists").parquet(layout)
-    return buckets
-
-
-def upsert_latest(spark: SparkSession, table_path: str, new_typed: DataFrame, buckets: int | None = None) -> None:
-    """Merge typed rows into the latest-state table, rewriting only touched buckets."""
-    shared_dir(spark)
-    n = table_buckets(spark, table_path, new_typed, buckets)
-    incoming = latest(new_typed.select(*TYPED_COLUMNS)).withColumn("bucket", _bucket(n))
-    rows_path = f"{table_path}/rows"
-    if files.exists(spark, rows_path):
-        touched = [r[0] for r in incoming.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        stored = spark.read.parquet(rows_path).where(F.col("bucket").isin(touched))
-        combined = stored.select(*TYPED_COLUMNS, "bucket").unionByName(incoming)
-    else:
-        combined = incoming
-    merged = latest(combined.drop("bucket")).withColumn("bucket", _bucket(n)).checkpoint(eager=True)
-    (
-        merged.repartition("bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(rows_path)
-    )
-
-
-def _landed_batches(spark: SparkSession, lake_root: str) -> list:
+def versions(spark: SparkSession, table_path: str) -> list:
+    """Numbers of the table's versions, in order."""
+    names = files.names(spark, f"{table_path}/versions")
+    return sorted(int(n.removesuffix(".json")) for n in names if n.endswith(".json"))
+
+
+def read_version(spark: SparkSession, table_path: str, number: int | None = None) -> Version:
+    """A version's file, by default the newest one's; an empty version if there is none."""
+    known = versions(spark, table_path)
+    if number is None and not known:
+        return Version()
+    return Version(**json.loads(files.read_text(spark, f"{table_path}/versions/{known[-1] if number is None else number}.json")))
+
+
+def _rows(spark: SparkSession, table_path: str, version: Version, buckets=None) -> DataFrame:
+    paths = [f"{table_path}/{folder}/bucket={b}" for b, folder in version.folders.items() if buckets is None or int(b) in buckets]
+    return spark.read.schema(TYPED_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], TYPED_SCHEMA)
+
+
+def read_latest_table(spark: SparkSession, table_path: str, number: int | None = None) -> DataFrame:
+    """The latest rows in the typed columns, as of a version."""
+    return _rows(spark, table_path, read_version(spark, table_path, number))
+
+
+def upsert_latest(
+    spark: SparkSession, table_path: str, new_typed: DataFrame, buckets: int | None = None, merged: dict | None = None
+) -> int:
+    """Merge typed rows into the table as a new version, and note ``merged`` with it; returns its number."""
+    version = read_version(spark, table_path)
+    n = version.buckets or buckets or estimated_buckets(new_typed, BUCKET_BYTES)
+    incoming = latest(new_typed.select(*TYPED_COLUMNS))
+    touched = {r[0] for r in incoming.select(_bucket(n)).distinct().collect()}
+    folder = f"rows/{version.number + 1}-{uuid.uuid4().hex[:12]}"
+    if touched:
+        combined = latest(_rows(spark, table_path, version, touched).unionByName(incoming)).withColumn("bucket", _bucket(n))
+        combined.repartition(len(touched), "bucket").write.mode("errorifexists").partitionBy("bucket").parquet(f"{table_path}/{folder}")
+    folders = version.folders | {str(b): folder for b in sorted(touched)}
+    new = Version(version.number + 1, n, folders, version.merged | (merged or {}))
+    files.write_new(spark, f"{table_path}/versions/{new.number}.json", json.dumps(asdict(new)))
+    return new.number
+
+
+def _pending(spark: SparkSession, lake_root: str, merged: dict) -> dict:
+    """By lake source, the ids of its complete batches after the last merged one."""
     base = lake.dataset_path(lake_root, lake.SNAPSHOTS)
-    return [
-        f"{src}/batch={b}"
-        for src in files.subfolders(spark, base)
-        if src.startswith("source=")
-        for b in files.batch_ids(spark, f"{base}/{src}")
-    ]
-
-
-def merge_landed(
-    spark: SparkSession,
-    table_path: str,
-    lake_root: str,
-    categories: DataFrame,
-    buckets: int | None = None,
-) -> list:
+    found = {}
+    for source in files.subfolders(spark, base):
+        new = [b for b in files.batch_ids(spark, f"{base}/{source}") if b > merged.get(source, -1)]
+        complete = [b for b in new if files.exists(spark, f"{base}/{source}/batch={b}/_SUCCESS")]
+        if complete:
+            found[source] = complete
+    return found
+
+
+def merge_landed(spark: SparkSession, table_path: str, lake_root: str, categories: DataFrame, buckets: int | None = None) -> list:
     """Upsert every lake snapshot batch not merged before; returns the batches merged now."""
-    log_path = f"{table_path}/merged_batches"
-    done = set()
-    if files.exists(spark, log_path):
-        done = {r[0] for r in spark.read.parquet(log_path).collect()}
-    pending = [b for b in _landed_batches(spark, lake_root) if b not in done]
-    if not pending:
-        return []
-    base = lake.dataset_path(lake_root, lake.SNAPSHOTS)
-    raw = spark.read.option("basePath", base).parquet(*[f"{base}/{b}" for b in pending]).select(*RAW_COLUMNS)
-    upsert_latest(spark, table_path, type_snapshots(raw, categories), buckets)
-    spark.createDataFrame([(b,) for b in pending], "batch string").write.mode("append").parquet(log_path)
-    return pending
+    pending = _pending(spark, lake_root, read_version(spark, table_path).merged)
+    batches = [f"{source}/batch={b}" for source, ids in pending.items() for b in ids]
+    if batches:
+        base = lake.dataset_path(lake_root, lake.SNAPSHOTS)
+        raw = spark.read.option("basePath", base).parquet(*[f"{base}/{b}" for b in batches]).select(*RAW_COLUMNS)
+        upsert_latest(spark, table_path, type_snapshots(raw, categories), buckets, {s: max(ids) for s, ids in pending.items()})
+    return batches

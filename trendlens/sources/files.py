@@ -1,11 +1,13 @@
 """Small filesystem helpers over the Hadoop FileSystem of the session.
 
 Paths may be on any Hadoop-compatible store (HDFS, object stores, local disk).
-Only metadata is read: existence and folder listings.
+They deal with names and with small files that a job keeps for itself; tables are read by Spark.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -50,3 +52,25 @@ def move(spark: SparkSession, path: str, target: str) -> bool:
     if fs.exists(goal) or not fs.rename(source, goal):
         raise OSError(f"{path} can't be moved to {target}")
     return True
+
+
+def names(spark: SparkSession, path: str) -> list:
+    """Names of what lies directly under ``path`` (empty when it does not exist)."""
+    fs, jpath = _fs_and_path(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(jpath)) if fs.exists(jpath) else []
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """A small text file."""
+    return spark.read.text(path, wholetext=True).first()[0]
+
+
+def write_new(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file at once: it appears whole or not at all, and never replaces another."""
+    fs, goal = _fs_and_path(spark, path)
+    _, made = _fs_and_path(spark, f"{path}.{uuid.uuid4().hex[:12]}")
+    out = fs.create(made, False)
+    out.write(bytearray(text, "utf-8"))
+    out.close()
+    if fs.exists(goal) or not fs.rename(made, goal):
+        raise OSError(f"{path} exists")

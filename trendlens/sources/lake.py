@@ -26,6 +26,7 @@ CATEGORIES = "trend_categories"
 SNAPSHOT_REJECTS = "snapshot_rejects"
 MESSAGE_REJECTS = "message_rejects"
 MESSAGE_LEDGER = "message_ledger"
+OFFSET_RUNS = "offset_runs"
 SPOOL_REJECTS = "spool_rejects"
 CATEGORY_REJECTS = "category_rejects"
 DELIVERIES = "deliveries"
