@@ -54,6 +54,8 @@ CASES = [
     "channel_daily_gain",
     "channel_monthly_momentum",
     "category_top_tags",
+    "tag_associations",
+    "publish_slot_insights",
 ]
 
 

@@ -319,3 +319,26 @@ CATEGORY_TOP_TAGS = _with(
     "WHERE tag <> '' AND tag <> '[none]' GROUP BY category_id, tag)) r "
     "LEFT JOIN trend_categories c ON r.category_id = c.category_id WHERE r.rank <= 3"
 )
+
+_TAG = "lower(trim(u.item, ' '))"
+TAG_ASSOCIATIONS = _with(
+    f"""
+, items AS (SELECT video_id, {_TAG} AS t FROM latest_overall, unnest(string_split(tags, '|')) AS u(item)),
+bare AS (SELECT DISTINCT video_id, CASE WHEN length(t) >= 2 AND t LIKE '"%"' THEN trim(t[2:-2], ' ') ELSE t END AS tag FROM items),
+used AS (SELECT * FROM bare WHERE tag NOT IN ('', '[none]')),
+n AS (SELECT count(DISTINCT video_id) AS n FROM used),
+uses AS (SELECT tag, count(*) AS uses FROM used GROUP BY tag),
+pairs AS (SELECT a.tag, b.tag AS with_tag, count(*) AS videos FROM used a JOIN used b ON a.video_id = b.video_id AND a.tag <> b.tag GROUP BY ALL)
+SELECT p.tag, p.with_tag, p.videos, p.videos / ua.uses AS confidence, p.videos / ua.uses / (ub.uses / n.n) AS lift
+FROM pairs p JOIN uses ua ON p.tag = ua.tag JOIN uses ub ON p.with_tag = ub.tag, n WHERE p.videos * 100 >= n.n
+"""
+)
+
+PUBLISH_SLOT_INSIGHTS = _with(
+    """
+, videos AS (SELECT min(publish_time) AS published, min(trending_date) AS first_day, max(views) AS peak FROM typed GROUP BY video_id)
+SELECT CAST(isodow(published) AS INTEGER) AS weekday, CAST(hour(published) AS INTEGER) AS hour, count(*) AS videos,
+  CAST(median(datediff('day', CAST(published AS DATE), first_day)) AS DOUBLE) AS median_days, CAST(median(peak) AS DOUBLE) AS median_views
+FROM videos WHERE published IS NOT NULL AND first_day IS NOT NULL GROUP BY ALL
+"""
+)

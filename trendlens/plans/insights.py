@@ -45,15 +45,17 @@ class InsightInputs:
 
     ``persist()`` keeps the latest views and totals for a run that computes many
     rankings from them (the report); single rankings leave them lazy so Catalyst
-    plans each one end to end.
+    plans each one end to end.  With ``keep_ties`` the whole-table rankings hold
+    every row of rank k or better, as the per-group ones always do.
     """
 
-    def __init__(self, typed: DataFrame, categories: DataFrame, mode: str = "documented"):
+    def __init__(self, typed: DataFrame, categories: DataFrame, mode: str = "documented", keep_ties: bool = False):
         if mode not in MODES:
             raise ValueError(f"mode must be one of {MODES}, got {mode!r}")
         self.typed = typed
         self.categories = categories
         self.mode = mode
+        self.keep_ties = keep_ties
         self._persisted: list = []
 
     @cached_property
@@ -103,38 +105,43 @@ class InsightInputs:
 # --- whole-table video rankings -------------------------------------------------
 
 
-def _video_top(rows: DataFrame, measure: str, expr, k: int, descending: bool = True) -> DataFrame:
-    scored = rows.select(*TYPED_COLUMNS, expr.alias(measure))
+def _best(inputs: InsightInputs, scored: DataFrame, measure: str, k: int, descending: bool) -> DataFrame:
+    if inputs.keep_ties:
+        return top_per_group(scored, [], [(measure, descending)], k, "position")
     return top_k(scored, measure, k) if descending else bottom_k(scored, measure, k)
 
 
+def _video_top(inputs: InsightInputs, rows: DataFrame, measure: str, expr, k: int, descending: bool = True) -> DataFrame:
+    return _best(inputs, rows.select(*TYPED_COLUMNS, expr.alias(measure)), measure, k, descending)
+
+
 def top_videos_interaction(inputs: InsightInputs, k: int = DEFAULT_K) -> DataFrame:
     """Highest views + likes + dislikes + comments at the latest snapshot."""
-    return _video_top(inputs.overall, "user_interaction", user_interaction(), k)
+    return _video_top(inputs, inputs.overall, "user_interaction", user_interaction(), k)
 
 
 def bottom_videos_interaction(inputs: InsightInputs, k: int = DEFAULT_K) -> DataFrame:
     """Lowest user interaction at the latest snapshot; NULL interaction comes last."""
-    return _video_top(inputs.overall, "user_interaction", user_interaction(), k, descending=False)
+    return _video_top(inputs, inputs.overall, "user_interaction", user_interaction(), k, descending=False)
 
 
 def top_videos_daily_views(inputs: InsightInputs, k: int = DEFAULT_K) -> DataFrame:
     """Most views per day between publication and the latest trending date."""
-    return _video_top(inputs.overall, "avg_daily_views", avg_daily_views(), k)
+    return _video_top(inputs, inputs.overall, "avg_daily_views", avg_daily_views(), k)
 
 
 def top_videos_comment_rate(inputs: InsightInputs, k: int = DEFAULT_K) -> DataFrame:
     """Highest comments per view among videos with comments enabled and at least 5 per 1000 views."""
     rate = comment_view_ratio(mode=inputs.mode)
     rows = at_least(comments_enabled(inputs.overall), rate, MIN_COMMENT_VIEW_RATIO)
-    return _video_top(rows, "comment_view_ratio", rate, k)
+    return _video_top(inputs, rows, "comment_view_ratio", rate, k)
 
 
 def top_videos_like_rate(inputs: InsightInputs, k: int = DEFAULT_K) -> DataFrame:
     """Highest likes per view among videos with ratings enabled and at least 4 likes per 100 views."""
     rate = like_view_ratio(mode=inputs.mode)
     rows = at_least(ratings_enabled(inputs.overall), rate, MIN_LIKE_VIEW_RATIO)
-    return _video_top(rows, "like_view_ratio", rate, k)
+    return _video_top(inputs, rows, "like_view_ratio", rate, k)
 
 
 # --- per-category, per-period rankings ------------------------------------------
@@ -212,29 +219,28 @@ def month_most_disliked(inputs: InsightInputs, k: int = DEFAULT_K) -> DataFrame:
 # --- channel and category rankings -----------------------------------------------
 
 
-def _totals_top(rows: DataFrame, keys: list, metric: str, k: int, descending: bool = True) -> DataFrame:
-    scored = rows.select(*keys, *TOTAL_COLUMNS)
-    return top_k(scored, metric, k) if descending else bottom_k(scored, metric, k)
+def _totals_top(inputs: InsightInputs, rows: DataFrame, keys: list, metric: str, k: int, descending: bool = True) -> DataFrame:
+    return _best(inputs, rows.select(*keys, *TOTAL_COLUMNS), metric, k, descending)
 
 
 def top_channels_views(inputs: InsightInputs, k: int = DEFAULT_K) -> DataFrame:
     """Channels with the most total views."""
-    return _totals_top(inputs.channels, ["channel_title"], "total_views", k)
+    return _totals_top(inputs, inputs.channels, ["channel_title"], "total_views", k)
 
 
 def top_channels_liked(inputs: InsightInputs, k: int = DEFAULT_K) -> DataFrame:
     """Channels with the highest like-dislike ratio of summed likes and dislikes."""
-    return _totals_top(inputs.channels, ["channel_title"], "like_dislike_ratio", k)
+    return _totals_top(inputs, inputs.channels, ["channel_title"], "like_dislike_ratio", k)
 
 
 def top_channels_disliked(inputs: InsightInputs, k: int = DEFAULT_K) -> DataFrame:
     """Channels with the lowest like-dislike ratio of summed likes and dislikes."""
-    return _totals_top(inputs.channels, ["channel_title"], "like_dislike_ratio", k, descending=False)
+    return _totals_top(inputs, inputs.channels, ["channel_title"], "like_dislike_ratio", k, descending=False)
 
 
 def top_channels_comments(inputs: InsightInputs, k: int = DEFAULT_K) -> DataFrame:
     """Channels with the most total comments."""
-    return _totals_top(inputs.channels, ["channel_title"], "total_comment_count", k)
+    return _totals_top(inputs, inputs.channels, ["channel_title"], "total_comment_count", k)
 
 
 _CATEGORY_KEYS = ["category_id", "category"]
@@ -242,22 +248,22 @@ _CATEGORY_KEYS = ["category_id", "category"]
 
 def top_categories_views(inputs: InsightInputs, k: int = DEFAULT_K) -> DataFrame:
     """Categories with the most total views."""
-    return _totals_top(inputs.category_totals, _CATEGORY_KEYS, "total_views", k)
+    return _totals_top(inputs, inputs.category_totals, _CATEGORY_KEYS, "total_views", k)
 
 
 def top_categories_liked(inputs: InsightInputs, k: int = DEFAULT_K) -> DataFrame:
     """Categories with the highest like-dislike ratio of summed likes and dislikes."""
-    return _totals_top(inputs.category_totals, _CATEGORY_KEYS, "like_dislike_ratio", k)
+    return _totals_top(inputs, inputs.category_totals, _CATEGORY_KEYS, "like_dislike_ratio", k)
 
 
 def top_categories_disliked(inputs: InsightInputs, k: int = DEFAULT_K) -> DataFrame:
     """Categories with the lowest like-dislike ratio of summed likes and dislikes."""
-    return _totals_top(inputs.category_totals, _CATEGORY_KEYS, "like_dislike_ratio", k, descending=False)
+    return _totals_top(inputs, inputs.category_totals, _CATEGORY_KEYS, "like_dislike_ratio", k, descending=False)
 
 
 def top_categories_comments(inputs: InsightInputs, k: int = DEFAULT_K) -> DataFrame:
     """Categories with the most total comments."""
-    return _totals_top(inputs.category_totals, _CATEGORY_KEYS, "total_comment_count", k)
+    return _totals_top(inputs, inputs.category_totals, _CATEGORY_KEYS, "total_comment_count", k)
 
 
 RANKINGS = {

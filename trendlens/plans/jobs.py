@@ -444,3 +444,13 @@ def category_top_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most used tags of each category among the latest video rows."""
     inputs = load_inputs(spark, data_dir)
     return trends.category_top_tags(inputs.overall, inputs.categories)
+
+
+def tag_associations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of tags that at least 1% of the tagged videos share."""
+    return trends.tag_associations(load_inputs(spark, data_dir).overall)
+
+
+def publish_slot_insights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When to publish: by weekday and hour, how many videos trended, how soon, and how far they got."""
+    return trends.publication_slots(load_typed(spark, data_dir)[0])

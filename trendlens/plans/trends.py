@@ -123,3 +123,61 @@ def category_top_tags(latest_rows: DataFrame, categories: DataFrame, k: int = 3)
     )
     ranked = top_per_group(uses, ["category_id"], [("uses", True)], k)
     return with_category(ranked, categories).select("category_id", "category", "tag", "uses", "rank")
+
+
+def video_tags(latest_rows: DataFrame) -> DataFrame:
+    """``video_id, tag`` for each distinct tag of a video, in lower case, without quotes and the spaces around them."""
+    quoted = lambda t: t.startswith('"') & t.endswith('"') & (F.length(t) >= 2)
+    bare = lambda t: F.when(quoted(t), F.trim(t.substr(F.lit(2), F.length(t) - 2))).otherwise(t)
+    items = F.transform(F.split(F.lower("tags"), r"\|"), lambda t: bare(F.trim(t)))
+    return latest_rows.select("video_id", F.explode(items).alias("tag")).where((F.col("tag") != "") & (F.col("tag") != NO_TAGS)).distinct()
+
+
+def tag_associations(latest_rows: DataFrame, percent: int = 1) -> DataFrame:
+    """Ordered pairs of tags that at least ``percent`` of the tagged videos share.
+
+    ``videos`` have both; ``confidence`` is their part of those with ``tag``, and ``lift`` how
+    many times more that is than among all.  A pair can't be more frequent than its rarer tag, so
+    rare tags go before any pair is made, and few are left of each video.
+    """
+    tags = video_tags(latest_rows)
+    n = tags.agg(F.count_distinct("video_id")).first()[0]
+    frequent = tags.groupBy("tag").agg(F.count("*").alias("uses")).where(F.col("uses") * 100 >= n * percent)
+    kept = tags.join(frequent, "tag").groupBy("video_id").agg(F.collect_list(F.struct("tag", "uses")).alias("tags"))
+    pairs = kept.select(F.explode("tags").alias("a"), "tags").select("a", F.explode("tags").alias("b")).where("a.tag <> b.tag")
+    counted = pairs.groupBy("a", "b").agg(F.count("*").alias("videos")).where(F.col("videos") * 100 >= n * percent)
+    confidence = F.col("videos") / F.col("a.uses")
+    return counted.select(
+        F.col("a.tag").alias("tag"), F.col("b.tag").alias("with_tag"), "videos", confidence.alias("confidence"), (confidence / (F.col("b.uses") / n)).alias("lift")
+    )
+
+
+def grouped_median(df: DataFrame, keys: list, value: str) -> DataFrame:
+    """``keys`` and the exact median of ``value`` in each group, nulls ignored.
+
+    Equal values are counted first, and running sums of the counts find the middle,
+    so no group is held in memory.
+    """
+    counted = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_n"))
+    group = Window.partitionBy(*keys)
+    so_far = group.orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    placed = counted.withColumn("_upto", F.sum("_n").over(so_far)).withColumn("_all", F.sum("_n").over(group))
+    middle = [F.min(F.when(2 * F.col("_upto") >= F.col("_all") + more, F.col(value))) for more in (0, 1)]
+    return placed.groupBy(*keys).agg(((middle[0] + middle[1]) / 2).alias(value))
+
+
+def publication_slots(typed: DataFrame) -> DataFrame:
+    """Per weekday (1 Monday) and hour of publication: ``videos``, and the medians of days until trending and of peak views.
+
+    A video counts by its earliest publication and first trending day, and by its greatest views.
+    """
+    videos = typed.groupBy("video_id").agg(F.min("publish_time").alias("published"), F.min("trending_date").alias("first_day"), F.max("views").alias("median_views"))
+    slots = videos.where("published is not null and first_day is not null").select(
+        (F.weekday("published") + 1).alias("weekday"),
+        F.hour("published").alias("hour"),
+        F.date_diff("first_day", F.to_date("published")).alias("median_days"),
+        "median_views",
+    )
+    keys = ["weekday", "hour"]
+    counts = slots.groupBy(*keys).agg(F.count("*").alias("videos"))
+    return counts.join(grouped_median(slots, keys, "median_days"), keys).join(grouped_median(slots, keys, "median_views"), keys, "left")
