@@ -79,3 +79,16 @@ def test_chats_read_back(spark):
     assert [(t.role, t.text) for t in last] == [(r[2], r[3] or "") for r in rows[:4]]
     summary = {r.conv_id: (r.n_turns, r.loss_chars) for r in chat_examples.summarise_examples(examples).collect()}
     assert summary == {1: (4, len(marks) + 6), 2: (1, 0), None: (1, 0)}
+
+
+def test_nearest_of_many_random_codes(spark):
+    """More codes than the narrow segments tell apart; some queries against all rows."""
+    codes = spark.range(300_000).selectExpr("id as vec_id", "xxhash64(id) as code")
+    own = np.array([r.code for r in codes.orderBy("vec_id").collect()], np.int64).view(np.uint64)
+    got = hamming_search.nearest(codes.where("vec_id % 60000 = 7"), codes, 3).orderBy("query_id", "rank").collect()
+    want = []
+    for query in range(7, 300_000, 60_000):
+        apart = np.bitwise_count(own ^ own[query]).astype(int)
+        apart[query] = 99
+        want += [(query, rank + 1, int(k), int(apart[k])) for rank, k in enumerate(np.argsort(apart, kind="stable")[:3])]
+    assert [tuple(r) for r in got] == want

@@ -9,7 +9,7 @@ query is done as soon as its k-th verified distance is that small.
 
 from __future__ import annotations
 
-from itertools import combinations
+from itertools import combinations, islice
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,8 @@ from pyspark.sql.window import Window
 from trendlens.llm.written import written
 
 BITS = 64
+#: Flipped values that are made at a time.
+PROBES = 4096
 
 
 def sign_codes(vectors: DataFrame) -> DataFrame:
@@ -43,23 +45,38 @@ def sign_codes(vectors: DataFrame) -> DataFrame:
     return rows.mapInArrow(code, "vec_id bigint, code bigint")
 
 
-def _probes(queries: DataFrame, width: int, radius: int) -> DataFrame:
+def segment_borders(codes: int) -> list:
+    """Where the segments of a code begin and end: each has about as many bits as tell ``codes`` values apart.
+
+    Wider segments would need more look-ups, narrower ones would find more codes in each.
+    """
+    segments = min(8, max(2, round(BITS / np.log2(max(codes, 2)))))
+    return [BITS * k // segments for k in range(segments + 1)]
+
+
+def _flips(width: int, radius: int):
+    """All ways to flip ``radius`` of ``width`` bits, some thousand at a time."""
+    found = combinations(range(width), radius)
+    while some := list(islice(found, PROBES)):
+        yield np.bitwise_or.reduce(np.int64(1) << np.array(some, np.int64).reshape(len(some), radius), axis=1)
+
+
+def _probes(queries: DataFrame, borders: list, radius: int) -> DataFrame:
     """``query, query_code, segment, value`` for all segment values that differ in ``radius`` bits."""
 
     def probe(batches):
-        flips = np.array([sum(1 << b for b in bits) for bits in combinations(range(width), radius)], np.int64)
-        shifts = np.arange(0, BITS, width)
         for batch in batches:
-            for at in range(0, len(batch), 64):
-                ids, codes = (np.asarray(c) for c in batch.slice(at, 64).columns)
-                values = (codes[:, None].astype(np.uint64) >> shifts.astype(np.uint64)).astype(np.int64) & ((1 << width) - 1)
-                values = values[:, :, None] ^ flips
-                segment = np.broadcast_to(np.arange(len(shifts), dtype=np.int32)[:, None], values.shape)
-                each = values[0].size
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(ids, each)), pa.array(np.repeat(codes, each)), pa.array(segment.ravel()), pa.array(values.ravel())],
-                    ["query", "query_code", "segment", "value"],
-                )
+            ids, codes = (np.asarray(c) for c in batch.columns)
+            for segment, (low, high) in enumerate(zip(borders, borders[1:])):
+                own = (codes.view(np.uint64) >> np.uint64(low)).astype(np.int64) & ((1 << (high - low)) - 1)
+                for flips in _flips(high - low, radius):
+                    for at in range(0, len(ids), 64):
+                        values = own[at : at + 64, None] ^ flips
+                        named = [np.repeat(x[at : at + 64], len(flips)) for x in (ids, codes)]
+                        yield pa.RecordBatch.from_arrays(
+                            [*map(pa.array, named), pa.array(np.full(values.size, segment, np.int32)), pa.array(values.ravel())],
+                            ["query", "query_code", "segment", "value"],
+                        )
 
     return queries.select("query", "query_code").mapInArrow(
         probe, "query bigint, query_code bigint, segment int, value bigint"
@@ -80,21 +97,21 @@ def nearest(queries: DataFrame, codes: DataFrame, k: int = 10) -> DataFrame:
     )
     members = written(kept.drop("place"), "codes")
     total = codes.count()
-    # As many bits to a segment as tell about as many values apart as there are codes.
-    width = next(w for w in (8, 16, 32) if w == 32 or total <= 1 << (w + 2))
-    segments = BITS // width
-    parts = F.array(*(F.shiftrightunsigned("code", s * width).bitwiseAND((1 << width) - 1) for s in range(segments)))
+    borders = segment_borders(total)
+    segments = len(borders) - 1
+    parts = F.array(*(F.shiftrightunsigned("code", a).bitwiseAND((1 << (b - a)) - 1) for a, b in zip(borders, borders[1:])))
     index = written(members.select("code").distinct().select("code", F.posexplode(parts).alias("segment", "value")), "code-index")
 
     left = queries.dropDuplicates(["vec_id"]).select(F.col("vec_id").alias("query"), F.col("code").alias("query_code"))
     left = written(left, "queries")
     wanted, done, best = min(k, total - 1), [], None
     nearest_first = Window.partitionBy("query").orderBy("distance", "vec_id")
-    for radius in range(width + 1):
+    for radius in range(max(b - a for a, b in zip(borders, borders[1:])) + 1):
         if wanted < 1 or not left.count():
             break
-        hits = _probes(left, width, radius).join(index, ["segment", "value"]).select("query", "query_code", "code").distinct()
-        found = hits.join(members, "code").where("query <> vec_id")
+        # Spark takes the look-ups for as few as the queries; the hints keep it from broadcasting them.
+        hits = _probes(left, borders, radius).hint("merge").join(index, ["segment", "value"]).select("query", "query_code", "code").distinct()
+        found = hits.hint("merge").join(members, "code").where("query <> vec_id")
         found = found.select("query", "query_code", "vec_id", F.bit_count(F.col("query_code").bitwiseXOR(F.col("code"))).alias("distance"))
         if best is not None:
             found = found.unionByName(best).distinct()
@@ -102,8 +119,9 @@ def nearest(queries: DataFrame, codes: DataFrame, k: int = 10) -> DataFrame:
         best = written(best, "nearest")
         proven = segments * (radius + 1) - 1
         ready = best.where((F.col("rank") == wanted) & (F.col("distance") <= proven)).select("query")
-        done.append(best.join(ready, "query"))
-        left, best = left.join(ready, "query", "left_anti"), best.join(ready, "query", "left_anti").drop("rank")
+        done.append(written(best.join(ready, "query"), "done"))
+        left = written(left.join(ready, "query", "left_anti"), "queries")
+        best = best.join(ready, "query", "left_anti").drop("rank")
     columns = [F.col("query").alias("query_id"), "rank", "vec_id", "distance"]
     if not done:
         none = members.where("false").select(F.col("vec_id").alias("query_id"), F.lit(0).alias("rank"), "vec_id", F.lit(0).alias("distance"))
