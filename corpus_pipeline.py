@@ -30,13 +30,14 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each near-duplicate group: the one with the smallest id; rows without an id stay."""
-    groups = shingle_join.group_near_duplicates(docs)
-    gone = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    # Rows that repeat an id are copies, too; a number of its own keeps each row without an id.
-    own = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
-    left = docs.join(gone, "doc_id", "left_anti").withColumn("_own_row", own)
-    return left.dropDuplicates(["doc_id", "_own_row"]).select(*docs.columns)
+    """One document of each group of near duplicates.
+
+    Documents are told apart by id and text, so different texts that share an id, or have none, all stay.
+    """
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    groups = shingle_join.group_near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"))
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_key"))
+    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -47,8 +48,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The place of each document's tokens in training sequences of at most 1024 tokens."""
-    return sequence_packing.pack_documents(docs, trie_bpe.read_vocabulary(tokenizer_file()), keep_ids=False)
+    """Training sequences of at most 1024 tokens: the token ids of each piece of a document, and its place."""
+    return sequence_packing.pack_documents(docs, trie_bpe.read_vocabulary(tokenizer_file()), keep_ids=True)
 
 
 STAGES = [

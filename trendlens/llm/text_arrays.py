@@ -8,6 +8,7 @@ documents; a longer document is a slice of its own.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,13 +32,27 @@ _LOWER[ord("A") : ord("Z") + 1] += 32
 
 
 def _power(base: int, n: int) -> np.ndarray:
-    """base**0 .. base**(n-1) modulo 2**64, kept between calls."""
-    if len(_powers[base]) < n:
-        size = max(n, SLICE_BYTES + 1)
-        factors = np.full(size, base, np.uint64)
-        factors[0] = 1
-        _powers[base] = np.multiply.accumulate(factors)
-    return _powers[base][:n]
+    """base**0 .. base**(n-1) modulo 2**64, kept between calls unless a very long text needs more than others."""
+    if len(_powers[base]) >= n:
+        return _powers[base][:n]
+    factors = np.full(max(n, SLICE_BYTES + 1), base, np.uint64)
+    factors[0] = 1
+    powers = np.multiply.accumulate(factors)
+    if n <= SLICE_BYTES + 1:
+        _powers[base] = powers
+    return powers[:n]
+
+
+def give_back() -> None:
+    """Return freed memory to the system.
+
+    A Python worker lives through many stages; without this it would keep the
+    memory of its largest moment beside the executor's heap.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -141,3 +156,4 @@ def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[Slice]:
         hi = max(lo + 1, int(np.searchsorted(offsets, offsets[lo] + size, "right")) - 1)
         yield Slice(lo, hi, data[offsets[lo] : offsets[hi]], offsets[lo : hi + 1] - offsets[lo])
         lo = hi
+    give_back()
