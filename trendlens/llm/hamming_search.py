@@ -46,11 +46,11 @@ def sign_codes(vectors: DataFrame) -> DataFrame:
 
 
 def segment_borders(codes: int) -> list:
-    """Where the segments of a code begin and end: each has about as many bits as tell ``codes`` values apart.
+    """Where the segments of a code begin and end: each has at most as many bits as tell ``codes`` values apart.
 
-    Wider segments would need more look-ups, narrower ones would find more codes in each.
+    With wider segments most look-ups would find nothing; narrower ones find more codes in each.
     """
-    segments = min(8, max(2, round(BITS / np.log2(max(codes, 2)))))
+    segments = min(8, max(2, int(np.ceil(BITS / np.log2(max(codes, 2))))))
     return [BITS * k // segments for k in range(segments + 1)]
 
 
