@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from trendlens.llm.labelled import training_rows
-from trendlens.llm.text_arrays import NOT_LETTERS, Slice, Words, mix, run_hashes, slices
+from trendlens.llm.text_arrays import NOT_LETTERS, Slice, Words, give_back, mix, run_hashes, slices
 
 #: Labelled documents that a model is fitted on, at most.
 TRAINING_DOCUMENTS = 6000
@@ -69,7 +69,7 @@ def _label_words(parts: list, target: np.ndarray) -> list:
     """For each part, which of its words are toxic, from the labels of the documents."""
     size = 1 << TABLE_BITS
     clean, bad = max(1, int((target == 0).sum())), max(1, int((target == 1).sum()))
-    owners = [np.repeat(np.arange(part.lo, part.hi), words.counts()) for part, words, _ in parts]
+    owners = [np.repeat(np.arange(part.lo, part.hi, dtype=np.int32), words.counts()) for part, words, _ in parts]
     toxic = [target[owner] == 1 for owner in owners]
     out = [np.zeros(len(words), bool) for _, words, _ in parts]
     for k in range(len(STEMS)):
@@ -90,18 +90,25 @@ def _windows(parts: list, tags: list, doubts: list | None = None) -> tuple[np.nd
     A third hold toxic words, a third are any others, and a third are others that
     hold words of ``doubts``: clean words that an earlier fit took for toxic.
     """
-    slots, marks, wrong = [], [], []
-    for k, ((_, words, found), tag) in enumerate(zip(parts, tags, strict=True)):
-        n = len(words) // WINDOW * WINDOW
-        slots.append(found[:, :n].T.reshape(-1, WINDOW, len(STEMS)))
+    marks, wrong = [], []
+    for k, tag in enumerate(tags):
+        n = len(tag) // WINDOW * WINDOW
         marks.append(tag[:n].reshape(-1, WINDOW))
         wrong.append((doubts[k] if doubts else np.zeros(len(tag), bool))[:n].reshape(-1, WINDOW).any(axis=1))
-    slots, marks, wrong = np.concatenate(slots), np.concatenate(marks), np.concatenate(wrong)
+    ends = np.cumsum([len(m) for m in marks])
+    marks, wrong = np.concatenate(marks), np.concatenate(wrong)
     order = np.random.default_rng(0).permutation(len(marks))
     holds, wrong = marks[order].any(axis=1), wrong[order]
     kinds = (order[holds], order[~holds & ~wrong], order[~holds & wrong])
     keep = np.concatenate([x[: TRAINING_WINDOWS // 3] for x in kinds])
-    return slots[keep], marks[keep].astype(np.int8)
+    # The slots of all words are many times those of the chosen windows, so only these are copied.
+    slots = np.empty((len(keep), WINDOW, len(STEMS)), np.int32)
+    owner = np.searchsorted(ends, keep, "right")
+    for k, (_, _, found) in enumerate(parts):
+        own = np.flatnonzero(owner == k)
+        first = (keep[own] - (ends[k - 1] if k else 0)) * WINDOW
+        slots[own] = found[:, first[:, None] + np.arange(WINDOW)].transpose(1, 2, 0)
+    return slots, marks[keep].astype(np.int8)
 
 
 def _fit_field(slots: np.ndarray, tags: np.ndarray, steps: int = 40) -> tuple[np.ndarray, np.ndarray]:
@@ -232,13 +239,13 @@ def _toxic_tags(model: ToxicModel, words: Words, slots: np.ndarray) -> np.ndarra
     return marginals(np.exp(np.clip(score, -30, 30)), words.first, model.transition)
 
 
-def first_of_copies(texts: list, keys: int = 4) -> np.ndarray:
+def first_of_copies(texts: pa.Array, keys: int = 4) -> np.ndarray:
     """Which texts are not near copies of an earlier one, by the smallest hashes of their three-word runs.
 
     Words of a text that was copied often would pass for signs of its label.
     """
     seen, keep = [set() for _ in range(keys)], []
-    for part in slices(pa.array(texts, pa.large_string())):
+    for part in slices(texts):
         words = Words(part.lowered(latin=True), part.offsets, NOT_LETTERS)
         runs = run_hashes(words.hashes(), 3)
         for lo, hi in zip(words.first[:-1].tolist(), words.first[1:].tolist(), strict=True):
@@ -250,14 +257,14 @@ def first_of_copies(texts: list, keys: int = 4) -> np.ndarray:
     return np.array(keep, bool)
 
 
-def fit(texts: list, target: np.ndarray) -> ToxicModel:
+def fit(texts: list | pa.Array, target: np.ndarray) -> ToxicModel:
     """A model from texts and their 0/1 labels; without both labels, or any marked word, scores are constant."""
-    keep = first_of_copies(texts)
-    texts, target = [t for t, k in zip(texts, keep, strict=True) if k], np.asarray(target, np.int64)[keep]
+    column = pa.array(texts, pa.large_string()) if isinstance(texts, list) else texts
+    keep = first_of_copies(column)
+    column, target = column.filter(pa.array(keep)), np.asarray(target, np.int64)[keep]
     constant = ToxicModel(None, None, None, float(target.mean()) if len(target) else 0.0)
     if len(set(target.tolist())) < 2:
         return constant
-    column = pa.array(texts, pa.large_string())
     parts = [(part, *_words(part)) for part in slices(column, COUNTED_BYTES)]
     tags = _label_words(parts, target)
     slots, marks = _windows(parts, tags)
@@ -308,8 +315,10 @@ def score_column(model: ToxicModel, column: pa.Array) -> tuple[np.ndarray, list]
 
 def fit_from_labels(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) -> ToxicModel:
     """Fit on at most ``limit`` labelled documents outside the held-out part."""
-    rows = training_rows(docs, labels, "toxic", limit, "text").toPandas()
-    return fit(rows["text"].tolist(), rows["target"].to_numpy())
+    rows = training_rows(docs, labels, "toxic", limit, "text").toArrow()
+    model = fit(rows["text"].combine_chunks(), rows["target"].to_numpy())
+    give_back()
+    return model
 
 
 def tag_toxic(docs: DataFrame, model: ToxicModel) -> DataFrame:
