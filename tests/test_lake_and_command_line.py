@@ -32,3 +32,18 @@ def test_command_line_report_writes_documents(spark, data_root, scratch_dir):
 
     main(["report", "--data", f"{data_root}/sf0.001", "--out", f"{scratch_dir}/out", "--work", f"{scratch_dir}/work"])
     assert sorted(os.listdir(f"{scratch_dir}/out")) == sorted(d.directory for d in DOCUMENTS)
+
+
+def test_command_line_reports_on_what_it_landed(spark, scratch_dir):
+    from trendlens.__main__ import main
+    from trendlens.plans.documents import DOCUMENTS
+
+    os.makedirs(f"{scratch_dir}/spool")
+    for name, text in {"trending_a.csv": "video_id,trending_date,views\nv1,18.14.02,5\n", "category_title.csv": "category_id,category\n1,Alpha\n"}.items():
+        with open(f"{scratch_dir}/spool/{name}", "w") as fh:
+            fh.write(text)
+    main(["ingest-spool", "--spool", f"{scratch_dir}/spool", "--lake", f"{scratch_dir}/lake", "--checkpoint", f"{scratch_dir}/state"])
+    main(["report", "--lake", f"{scratch_dir}/lake", "--out", f"{scratch_dir}/out", "--work", f"{scratch_dir}/work"])
+    assert sorted(os.listdir(f"{scratch_dir}/out")) == sorted(d.directory for d in DOCUMENTS)
+    with open(next(f"{scratch_dir}/out/top_3_user_interaction/{n}" for n in os.listdir(f"{scratch_dir}/out/top_3_user_interaction") if n.endswith(".json"))) as fh:
+        assert '"video_id":"v1"' in fh.read()

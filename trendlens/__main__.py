@@ -3,9 +3,10 @@
 Commands:
 
 * ``report``   -- type the landed snapshots and write the eight insight documents.
-* ``ingest-spool`` -- stream new CSV export files from a spool folder into the lake.
+* ``ingest-spool`` -- stream new export and category files from a spool folder into the lake.
 * ``ingest-topic`` -- land stored topic messages (Parquet files) into the lake.
 * ``publish``  -- load written documents into the store keyed by document id.
+* ``refresh``  -- all of it: land new spool files, rerun the report on the lake and publish.
 """
 
 from __future__ import annotations
@@ -20,7 +21,9 @@ def main(argv: list | None = None) -> None:
     sub = parser.add_subparsers(dest="command", required=True)
 
     rep = sub.add_parser("report", help="write the insight documents")
-    rep.add_argument("--data", required=True, help="folder with trend_snapshots and trend_categories")
+    source = rep.add_mutually_exclusive_group(required=True)
+    source.add_argument("--data", help="folder with trend_snapshots and trend_categories")
+    source.add_argument("--lake", help="lake that the ingest commands land in")
     rep.add_argument("--out", required=True, help="output root; one folder per document")
     rep.add_argument("--work", required=True, help="work folder for the typed table and rejects")
     rep.add_argument("--mode", default="documented", choices=["documented", "as_coded"])
@@ -42,24 +45,30 @@ def main(argv: list | None = None) -> None:
     pub.add_argument("--out", required=True, help="output root of a report")
     pub.add_argument("--store", required=True)
 
+    ref = sub.add_parser("refresh", help="from new spool files to published documents")
+    ref.add_argument("--spool", required=True)
+    ref.add_argument("--root", required=True, help="folder of the lake, the streams' state, the archive and the store")
+
     args = parser.parse_args(argv)
     spark = build_session()
     if args.command == "report":
         from trendlens.plans.report import run_report
-        from trendlens.sources.tables import read_categories, read_snapshots
+        from trendlens.sources import lake, tables
 
+        read = (lake.read_lake_snapshots, lake.read_lake_categories) if args.lake else (tables.read_snapshots, tables.read_categories)
         run_report(
-            read_snapshots(spark, args.data),
-            read_categories(spark, args.data),
+            *[r(spark, args.lake or args.data) for r in read],
             args.out,
             args.work,
             mode=args.mode,
             save_mode=args.save_mode,
         ).show(truncate=80)
     elif args.command == "ingest-spool":
-        from trendlens.streaming.spool import start_spool_ingest
+        from trendlens.sources.csv_exports import CATEGORIES, EXPORTS
+        from trendlens.streaming.spool import ingest_spool
 
-        start_spool_ingest(spark, args.spool, args.lake, args.checkpoint, archive_dir=args.archive).awaitTermination()
+        for feed in (EXPORTS, CATEGORIES):
+            ingest_spool(spark, args.spool, args.lake, f"{args.checkpoint}/{feed.dataset}", feed, args.archive)
     elif args.command == "ingest-topic":
         from trendlens.sources.topics import stream_topic_table
         from trendlens.streaming.topic import start_topic_ingest
@@ -70,6 +79,10 @@ def main(argv: list | None = None) -> None:
         from trendlens.plans.store import publish
 
         publish(read_documents(spark, args.out).select("id", "name", "body"), args.store)
+    elif args.command == "refresh":
+        from trendlens.plans.chain import refresh_insights
+
+        refresh_insights(spark, args.spool, args.root).show(truncate=80)
 
 
 if __name__ == "__main__":
