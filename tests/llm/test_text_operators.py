@@ -71,6 +71,35 @@ def test_unlinked_sets_meet_all_others_in_bounded_tasks(spark, monkeypatch):
     assert all((a, b) in met for a, root, linked in rows if not linked for b, same, _ in rows if same == root)
 
 
+def _grouped(links, ids):
+    group = {i: i for i in ids}
+    for a, b in links:
+        old, new = max(group[a], group[b]), min(group[a], group[b])
+        group = {i: new if g == old else g for i, g in group.items()}
+    return group
+
+
+@pytest.mark.parametrize("families", [1, 12])
+def test_recursive_cells_link_what_all_pairs_link(spark, monkeypatch, families):
+    """Families of sets around templates; with one family, nearly all sets are about as far from each other."""
+    monkeypatch.setattr(shingle_join, "BLOCK_SETS", 25)
+    chance, sets = random.Random(families), []
+    for i in range(300):
+        family = i % families
+        changed = set(chance.sample(range(60), chance.choice([0, 3, 6, 12])))
+        sets.append({family * 1000 + (k if k not in changed else 100 + chance.randrange(200)) for k in range(60)} | {7, 8})
+    rows = [(i, len(s), bytearray(np.array(sorted(s), np.uint64).tobytes())) for i, s in enumerate(sets)]
+    table = spark.createDataFrame(rows, "id bigint, n bigint, grams binary")
+    regions = table.selectExpr("id as node", "0L as root")
+    cells, _ = shingle_join.split_cells(regions.selectExpr("node as id", "root"), table, 25, 80)
+    largest = cells.groupBy("root").count().agg({"count": "max"}).first()[0]
+    assert (largest < 150) == (families > 1)
+    got = [(r.a, r.b) for r in shingle_join._links(table, regions, 80).collect()]
+    every = [(a, b) for a in range(300) for b in range(a) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    assert set(map(frozenset, got)) <= set(map(frozenset, every))
+    assert _grouped(got, range(300)) == _grouped(every, range(300))
+
+
 def test_encoding_equals_the_tokenizer_and_decodes_back(spark):
     rng = random.Random(1)
     # Made-up strings of characters that the split pattern treats apart.

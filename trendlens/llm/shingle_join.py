@@ -11,9 +11,9 @@ from every other:
 * Two linked sets share one of the rarest shingles of each (prefix filter).  Sets
   connected by such shingles form a region, and no link leaves a region.
 
-Each region has a pivot.  Sets linked with it are in its component and need no
-comparison among each other.  The others meet every set of the region in pairs of
-blocks of bounded size; there, further pivots and the triangle inequality name the few
+Large regions are split into Voronoi cells around pivots, again and again (see
+``metric_cells``).  A cell that pivots can't split is joined in pairs of blocks of
+bounded size.  Inside a task, further pivots and the triangle inequality name the few
 sets that can be near enough, which are compared exactly.
 """
 
@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from trendlens.llm.components import smallest_reachable
+from trendlens.llm.metric_cells import split_cells
 from trendlens.llm.text_arrays import BLANKS, Slice, Words, mix, run_hashes, slices
 from trendlens.llm.written import written
 
@@ -37,8 +38,10 @@ SIMILAR = 80
 COUNTED_SHINGLES = 2_000_000
 #: Bytes of text within which repeated shingles are sent once.
 SENT_TOGETHER = 1 << 20
-#: Sets in a block, about; a task joins two blocks of a region at a time.
+#: Sets in a cell or block, about; a task joins two blocks of a cell at a time.
 BLOCK_SETS = 2000
+#: Shingles of the small cells that one task joins, about.
+JOINED_SHINGLES = 250_000
 #: Size of the fixed bit map that tells tasks which documents to look at again.
 MAP_BITS = 26
 #: Pivots whose distances name the sets that can be near.
@@ -237,15 +240,16 @@ def join_sets(grams: list, open_: np.ndarray, similar: int = SIMILAR) -> list:
     return links
 
 
-def _block_pairs(measured: DataFrame) -> DataFrame:
-    """Each set of ``measured`` (``id, root, linked``) once for each pair of blocks, ``one`` and ``other``, that it is in.
+def _block_pairs(cells: DataFrame) -> DataFrame:
+    """Each set of ``cells`` (``id, root, linked``) once for each pair of blocks, ``one`` and ``other``, that it is in.
 
     Blocks hold either linked or open sets, the open ones first.  Every open set
-    meets every set of its region; two blocks of linked sets don't meet.
+    meets every set of its cell; two blocks of linked sets don't meet.  ``small`` cells are one pair.
     """
-    sizes = measured.groupBy("root").agg(F.count_if("linked").alias("closed"), F.count_if(~F.col("linked")).alias("open")).where("open > 0")
-    sizes = sizes.select("root", F.ceil(F.col("open") / BLOCK_SETS).alias("opens"), F.ceil(F.col("closed") / BLOCK_SETS).alias("closes"))
-    placed = measured.join(sizes, "root").withColumn("spot", F.xxhash64("id"))
+    sizes = cells.groupBy("root").agg(F.count_if("linked").alias("closed"), F.count_if(~F.col("linked")).alias("open")).where("open > 0")
+    small = (F.col("open") + F.col("closed") <= BLOCK_SETS).alias("small")
+    sizes = sizes.select("root", F.ceil(F.col("open") / BLOCK_SETS).alias("opens"), F.ceil(F.col("closed") / BLOCK_SETS).alias("closes"), small)
+    placed = cells.join(sizes, "root").withColumn("spot", F.xxhash64("id"))
     placed = placed.withColumn("block", F.expr("if(linked, opens + pmod(spot, closes), pmod(spot, opens))"))
     # A pair of blocks also joins each with itself, so a block is paired with itself only if it is alone.
     others = F.expr("filter(sequence(0L, if(linked, opens, opens + closes) - 1), k -> k <> block or opens + closes = 1)")
@@ -255,30 +259,23 @@ def _block_pairs(measured: DataFrame) -> DataFrame:
 
 def _links(sets: DataFrame, regions: DataFrame, similar: int) -> DataFrame:
     """Links ``a, b`` that connect the similar sets of each region."""
-    placed = sets.join(regions, sets.id == regions.node).select("id", "grams", "root")
-    pivots = placed.where("id = root").select("root", F.col("grams").alias("pivot"))
+    cells, links = split_cells(regions.select("root", F.col("node").alias("id")), sets, BLOCK_SETS, similar)
+    volume = sets.agg(F.sum("n")).first()[0] or 0
+    bundle = F.pmod(F.xxhash64("root"), F.lit(max(1, -(-volume // JOINED_SHINGLES))))
+    task = F.when(F.col("small"), bundle).otherwise(F.xxhash64("root", "one", "other"))
 
-    def compare(batches):
-        for batch in batches:
-            out = []
-            for own, pivot in zip(batch.column(1).to_pylist(), batch.column(3).to_pylist(), strict=True):
-                own, pivot = np.frombuffer(own, np.uint64), np.frombuffer(pivot, np.uint64)
-                both = len(np.intersect1d(own, pivot, assume_unique=True))
-                out.append(100 * both >= similar * (len(own) + len(pivot) - both))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(out, pa.bool_())], ["id", "grams", "root", "linked"])
-
-    measured = placed.join(pivots, "root").select("id", "grams", "root", "pivot")
-    measured = written(measured.mapInArrow(compare, "id bigint, grams binary, root bigint, linked boolean"), "pivots")
     def join(table: pa.Table) -> pa.Table:
-        table = table.sort_by("id")
+        table = table.sort_by([(c, "ascending") for c in ("root", "one", "other", "id")])
         ids, open_ = np.asarray(table["id"]), ~np.asarray(table["linked"])
-        found = np.array(join_sets([np.frombuffer(x, np.uint64) for x in table["grams"].to_pylist()], open_, similar), np.int64)
-        found = found.reshape(-1, 2)
-        return pa.table({"a": ids[found[:, 0]], "b": ids[found[:, 1]]})
-
-    dealt = _block_pairs(measured).select("root", "one", "other", "id", "grams", "linked")
-    more = dealt.groupBy("root", "one", "other").applyInArrow(join, "a bigint, b bigint")
-    return measured.where("linked").select(F.col("id").alias("a"), F.col("root").alias("b")).unionByName(more)
+        grams = [np.frombuffer(x, np.uint64) for x in table["grams"].to_pylist()]
+        pair = np.stack([np.asarray(table[c]) for c in ("root", "one", "other")])
+        bounds = [0, *(np.flatnonzero((np.diff(pair) != 0).any(axis=0)) + 1), len(ids)]
+        found = [(ids[a + p], ids[a + k]) for a, b in zip(bounds, bounds[1:], strict=False) for p, k in join_sets(grams[a:b], open_[a:b], similar)]
+        found = np.array(found, np.int64).reshape(-1, 2)
+        return pa.table({"a": found[:, 0], "b": found[:, 1]})
+
+    dealt = _block_pairs(cells).select("root", "one", "other", "id", "linked", task.alias("task")).join(sets.select("id", "grams"), "id")
+    return links.unionByName(dealt.groupBy("task").applyInArrow(join, "a bigint, b bigint"))
 
 
 def group_near_duplicates(docs: DataFrame, similar: int = SIMILAR) -> DataFrame:
