@@ -56,6 +56,8 @@ CASES = [
     "category_top_tags",
     "tag_associations",
     "publish_slot_insights",
+    "rising_tags",
+    "trending_survival",
 ]
 
 

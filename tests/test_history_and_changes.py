@@ -8,7 +8,7 @@ import pytest
 
 from tests.edge_table import ROWS, edge_tables
 from trendlens.operators import type_snapshots
-from trendlens.plans import changes, history, jobs
+from trendlens.plans import changes, history, jobs, month_ends
 from trendlens.plans.insights import InsightInputs
 from trendlens.schema import RAW_COLUMNS
 
@@ -76,3 +76,16 @@ def test_changes_are_who_enters_and_leaves(spark):
     by_month = {tuple(r)[2:] for r in got if (r.document_id, r.section) == ("top3ByCategoryMonthly", "views")}
     # Category 2 had no videos before; f's category is unknown.
     assert by_month == {("2", 2018, 1, "e", "entered"), ("99", 2018, 2, "f", "entered"), ("2", 2018, 2, "g", "entered")}
+
+
+def test_month_end_rankings_are_those_of_the_rows_up_to_then(spark):
+    typed, cats = edge_tables(spark)
+    got = month_ends.ranking_history(typed, cats).collect()
+    assert {(r.year, r.month) for r in got} == {(2017, 11), (2017, 12), (2018, 1), (2018, 2)}
+    for year, month, end in ((2017, 12, "2017-12-31"), (2018, 1, "2018-01-31"), (2018, 2, "2018-02-28")):
+        state = InsightInputs(typed.where(f"trending_date <= '{end}'"), cats, keep_ties=True)
+        overall = changes.standings(state).where("year is null and category_id is null").collect()
+        want = {(r.document_id, r.section, r.entry) for r in overall}
+        assert {(r.document_id, r.section, r.entry) for r in got if (r.year, r.month) == (year, month)} == want
+    views = {r.entry: (r.place, r.measure) for r in got if (r.year, r.month, r.section) == (2018, 1, "total_views") and r.document_id == "top3Channels"}
+    assert views == {"c1": (1, 3000.0), "c2": (2, 1600.0), "c3": (3, 600.0)}

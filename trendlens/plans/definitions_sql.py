@@ -342,3 +342,31 @@ SELECT CAST(isodow(published) AS INTEGER) AS weekday, CAST(hour(published) AS IN
 FROM videos WHERE published IS NOT NULL AND first_day IS NOT NULL GROUP BY ALL
 """
 )
+
+RISING_TAGS = _with(
+    f"""
+, items AS (SELECT year * 12 + month AS m, video_id, {_TAG} AS t FROM latest_monthly, unnest(string_split(tags, '|')) AS u(item)),
+bare AS (SELECT DISTINCT m, video_id, CASE WHEN length(t) >= 2 AND t LIKE '"%"' THEN trim(t[2:-2], ' ') ELSE t END AS tag FROM items),
+used AS (SELECT * FROM bare WHERE tag NOT IN ('', '[none]') AND video_id IS NOT NULL),
+n AS (SELECT m, count(DISTINCT video_id) AS n FROM used GROUP BY m),
+uses AS (SELECT m, tag, count(*) AS videos FROM used GROUP BY m, tag),
+gains AS (SELECT u.m, u.tag, u.videos, n.n, coalesce(b.videos, 0) AS videos_before, p.n AS n_before, u.videos * p.n - coalesce(b.videos, 0) * n.n AS gain
+  FROM uses u JOIN n ON u.m = n.m JOIN n p ON p.m = u.m - 1 LEFT JOIN uses b ON b.m = u.m - 1 AND b.tag = u.tag)
+SELECT CAST((m - 1) // 12 AS INTEGER) AS year, CAST((m - 1) % 12 + 1 AS INTEGER) AS month, tag, videos, videos / n AS share,
+  videos_before / n_before AS share_before, CAST(rank() OVER (PARTITION BY m ORDER BY gain DESC) AS INTEGER) AS rank
+FROM gains WHERE gain > 0 QUALIFY rank <= 3
+"""
+)
+
+TRENDING_SURVIVAL = _with(
+    """
+, stays AS (SELECT video_id, min(trending_date) AS since, max(trending_date) AS until FROM typed WHERE trending_date IS NOT NULL GROUP BY video_id),
+seen AS (SELECT DISTINCT video_id, category_id FROM latest_overall),
+videos AS (SELECT category_id, datediff('day', since, until) + 1 AS days, until < (SELECT max(trending_date) FROM typed) AS gone
+  FROM seen JOIN stays ON seen.video_id IS NOT DISTINCT FROM stays.video_id),
+steps AS (SELECT category_id, days, count(*) FILTER (WHERE gone) AS left_list FROM videos GROUP BY ALL HAVING left_list > 0),
+risks AS (SELECT s.category_id, s.days, (SELECT count(*) FROM videos v WHERE v.category_id IS NOT DISTINCT FROM s.category_id AND v.days >= s.days) AS at_risk, s.left_list FROM steps s)
+SELECT category_id, CAST(days AS INTEGER) AS days, at_risk, left_list,
+  product(1 - left_list / at_risk) OVER (PARTITION BY category_id ORDER BY days) AS share_staying FROM risks
+"""
+)

@@ -46,9 +46,13 @@ class InsightInputs:
     ``persist()`` keeps the latest views and totals for a run that computes many
     rankings from them (the report); single rankings leave them lazy so Catalyst
     plans each one end to end.  With ``keep_ties`` the whole-table rankings hold
-    every row of rank k or better, as the per-group ones always do.
+    every row of rank k or better, as the per-group ones always do.  A subclass whose
+    views hold several states names the columns that tell them apart in ``within``; each
+    state then has whole-table rankings of its own, with ties kept.
     """
 
+    within: tuple = ()
+
     def __init__(self, typed: DataFrame, categories: DataFrame, mode: str = "documented", keep_ties: bool = False):
         if mode not in MODES:
             raise ValueError(f"mode must be one of {MODES}, got {mode!r}")
@@ -107,12 +111,12 @@ class InsightInputs:
 
 def _best(inputs: InsightInputs, scored: DataFrame, measure: str, k: int, descending: bool) -> DataFrame:
     if inputs.keep_ties:
-        return top_per_group(scored, [], [(measure, descending)], k, "position")
+        return top_per_group(scored, [*inputs.within], [(measure, descending)], k, "position")
     return top_k(scored, measure, k) if descending else bottom_k(scored, measure, k)
 
 
 def _video_top(inputs: InsightInputs, rows: DataFrame, measure: str, expr, k: int, descending: bool = True) -> DataFrame:
-    return _best(inputs, rows.select(*TYPED_COLUMNS, expr.alias(measure)), measure, k, descending)
+    return _best(inputs, rows.select(*inputs.within, *TYPED_COLUMNS, expr.alias(measure)), measure, k, descending)
 
 
 def top_videos_interaction(inputs: InsightInputs, k: int = DEFAULT_K) -> DataFrame:
@@ -220,7 +224,7 @@ def month_most_disliked(inputs: InsightInputs, k: int = DEFAULT_K) -> DataFrame:
 
 
 def _totals_top(inputs: InsightInputs, rows: DataFrame, keys: list, metric: str, k: int, descending: bool = True) -> DataFrame:
-    return _best(inputs, rows.select(*keys, *TOTAL_COLUMNS), metric, k, descending)
+    return _best(inputs, rows.select(*inputs.within, *keys, *TOTAL_COLUMNS), metric, k, descending)
 
 
 def top_channels_views(inputs: InsightInputs, k: int = DEFAULT_K) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from trendlens.functions.metrics import with_metrics
 from trendlens.operators import prepare, sketches
 from trendlens.operators.latest import latest_date_ties as find_latest_date_ties
-from trendlens.plans import documents, insights, report, store, trends
+from trendlens.plans import documents, insights, month_ends, report, store, trends
 from trendlens.plans.insights import InsightInputs
 from trendlens.schema import CATEGORY_SCHEMA, RAW_COLUMNS, SNAPSHOT_TOPIC, TYPED_COLUMNS
 from trendlens.session import run_dir
@@ -454,3 +454,18 @@ def tag_associations(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_slot_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """When to publish: by weekday and hour, how many videos trended, how soon, and how far they got."""
     return trends.publication_slots(load_typed(spark, data_dir)[0])
+
+
+def rising_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tags whose share of the videos grew most, month by month."""
+    return trends.rising_tags(load_inputs(spark, data_dir).monthly)
+
+
+def trending_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long the videos of each category stay on the list."""
+    return trends.trending_survival(load_typed(spark, data_dir)[0])
+
+
+def insight_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who stood in each overall ranking at every month's end."""
+    return month_ends.ranking_history(*load_typed(spark, data_dir))

@@ -10,6 +10,9 @@
 * Channel daily gain: views a channel's videos gained since their previous
   trending day, per day, with the same one-row-per-day reduction before the
   per-video window; and the channels with the most views gained in each month.
+* Staying on the list: per category, the share of videos still listed after each
+  number of days.  Videos that are listed to the end count as long as they were seen.
+* Rising tags: per month, the tags whose share of the videos grew most.
 * Top tags per category: the pipe-separated tag text split into items, counted
   with a map-side combined aggregate and ranked per category.
 """
@@ -125,12 +128,12 @@ def category_top_tags(latest_rows: DataFrame, categories: DataFrame, k: int = 3)
     return with_category(ranked, categories).select("category_id", "category", "tag", "uses", "rank")
 
 
-def video_tags(latest_rows: DataFrame) -> DataFrame:
-    """``video_id, tag`` for each distinct tag of a video, in lower case, without quotes and the spaces around them."""
+def video_tags(latest_rows: DataFrame, *period: str) -> DataFrame:
+    """``video_id, tag`` for each distinct tag of a video (in each ``period``), in lower case, without quotes and the spaces around them."""
     quoted = lambda t: t.startswith('"') & t.endswith('"') & (F.length(t) >= 2)
     bare = lambda t: F.when(quoted(t), F.trim(t.substr(F.lit(2), F.length(t) - 2))).otherwise(t)
     items = F.transform(F.split(F.lower("tags"), r"\|"), lambda t: bare(F.trim(t)))
-    return latest_rows.select("video_id", F.explode(items).alias("tag")).where((F.col("tag") != "") & (F.col("tag") != NO_TAGS)).distinct()
+    return latest_rows.select(*period, "video_id", F.explode(items).alias("tag")).where((F.col("tag") != "") & (F.col("tag") != NO_TAGS)).distinct()
 
 
 def tag_associations(latest_rows: DataFrame, percent: int = 1) -> DataFrame:
@@ -181,3 +184,55 @@ def publication_slots(typed: DataFrame) -> DataFrame:
     keys = ["weekday", "hour"]
     counts = slots.groupBy(*keys).agg(F.count("*").alias("videos"))
     return counts.join(grouped_median(slots, keys, "median_days"), keys).join(grouped_median(slots, keys, "median_views"), keys, "left")
+
+
+def rising_tags(monthly_latest: DataFrame, k: int = 3) -> DataFrame:
+    """The ``k`` tags of each month whose share of the tagged videos grew most since the month before (ties kept).
+
+    Only growing tags count.  Months after one without tagged videos have no rows.  Gains are
+    compared as whole numbers over the common denominator of a month's shares, so rounding makes no ties.
+    """
+    month = (F.col("year") * 12 + F.col("month")).alias("_month")
+    tags = video_tags(monthly_latest.where("video_id is not null"), "year", "month").select(month, "video_id", "tag")
+    uses = tags.groupBy("_month", "tag").agg(F.count("*").alias("videos"))
+    tagged = tags.select("_month", "video_id").distinct().groupBy("_month").agg(F.count("*").alias("_n"))
+    later = (F.col("_month") + 1).alias("_month")
+    before = tagged.select(later, F.col("_n").alias("_n_before"))
+    uses_before = uses.select(later, "tag", F.col("videos").alias("_videos_before"))
+    both = uses.join(tagged.join(before, "_month"), "_month").join(uses_before, ["_month", "tag"], "left").fillna(0, ["_videos_before"])
+    wide = lambda c: F.col(c).cast("decimal(19,0)")
+    gain = both.withColumn("_gain", wide("videos") * wide("_n_before") - wide("_videos_before") * wide("_n"))
+    top = top_per_group(gain.where("_gain > 0"), ["_month"], [("_gain", True)], k)
+    return top.select(
+        F.floor((F.col("_month") - 1) / 12).cast("int").alias("year"),
+        ((F.col("_month") - 1) % 12 + 1).alias("month"),
+        "tag",
+        "videos",
+        (F.col("videos") / F.col("_n")).alias("share"),
+        (F.col("_videos_before") / F.col("_n_before")).alias("share_before"),
+        "rank",
+    )
+
+
+def trending_survival(typed: DataFrame) -> DataFrame:
+    """Per category and number of days after which videos left the list: the estimated share that stays longer.
+
+    A video stays from its first to its last trending day.  One that is listed on the table's last day may stay on,
+    so it is ``at_risk`` up to then and never counts as having left (the Kaplan-Meier estimate).  A video counts in
+    every category of its latest rows.  Rows are first reduced to one per video and category.
+    """
+    dated = typed.where("trending_date is not null")
+    end = dated.agg(F.max("trending_date")).first()[0]
+    own = dated.groupBy("video_id", "category_id").agg(F.min("trending_date").alias("_first"), F.max("trending_date").alias("_last"))
+    video = Window.partitionBy("video_id")
+    stays = own.select("category_id", "_last", F.min("_first").over(video).alias("_since"), F.max("_last").over(video).alias("_until"))
+    counts = (
+        stays.where("_last = _until")
+        .groupBy("category_id", (F.date_diff("_until", "_since") + 1).alias("days"))
+        .agg(F.count("*").alias("_n"), F.count_if(F.col("_until") < F.lit(end)).alias("left_list"))
+    )
+    by_days = Window.partitionBy("category_id").orderBy("days")
+    at_risk = F.sum("_n").over(by_days.rowsBetween(0, Window.unboundedFollowing))
+    risky = counts.withColumn("at_risk", at_risk).where("left_list > 0")
+    staying = F.product(1 - F.col("left_list") / F.col("at_risk")).over(by_days.rowsBetween(Window.unboundedPreceding, 0))
+    return risky.select("category_id", "days", "at_risk", "left_list", staying.alias("share_staying"))
