@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from trendlens.functions.metrics import with_metrics
 from trendlens.operators import prepare, sketches
 from trendlens.operators.latest import latest_date_ties as find_latest_date_ties
+from trendlens.plans import channel_documents as channel_store
 from trendlens.plans import documents, insights, month_ends, report, store, trends
 from trendlens.plans.insights import InsightInputs
 from trendlens.schema import CATEGORY_SCHEMA, RAW_COLUMNS, SNAPSHOT_TOPIC, TYPED_COLUMNS
@@ -469,3 +470,10 @@ def trending_survival(spark: SparkSession, data_dir: str) -> DataFrame:
 def insight_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who stood in each overall ranking at every month's end."""
     return month_ends.ranking_history(*load_typed(spark, data_dir))
+
+
+def channel_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored document of every channel, after publishing them."""
+    store_path = f"{run_dir(spark, 'channels')}/store"
+    channel_store.publish_channels(spark, store_path, channel_store.build_channel_documents(load_inputs(spark, data_dir)))
+    return channel_store.read_channels(spark, store_path)

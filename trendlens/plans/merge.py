@@ -16,9 +16,10 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlens.operators.latest import latest
@@ -41,8 +42,8 @@ class Version:
     merged: dict = field(default_factory=dict)
 
 
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64("video_id"), F.lit(buckets)).cast("int")
+def _bucket(key: str | Column, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
 def versions(spark: SparkSession, table_path: str) -> list:
@@ -59,27 +60,34 @@ def read_version(spark: SparkSession, table_path: str, number: int | None = None
     return Version(**json.loads(files.read_text(spark, f"{table_path}/versions/{known[-1] if number is None else number}.json")))
 
 
-def _rows(spark: SparkSession, table_path: str, version: Version, buckets=None) -> DataFrame:
+def _rows(spark: SparkSession, table_path: str, version: Version, schema, buckets=None) -> DataFrame:
     paths = [f"{table_path}/{folder}/bucket={b}" for b, folder in version.folders.items() if buckets is None or int(b) in buckets]
-    return spark.read.schema(TYPED_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], TYPED_SCHEMA)
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def read_table(spark: SparkSession, table_path: str, schema, key: str, value: str | None = None) -> DataFrame:
+    """The newest version of a table, or only the bucket that holds the rows with ``value`` as their ``key``."""
+    version, wanted = read_version(spark, table_path), None
+    if value is not None and version.buckets:
+        wanted = {spark.range(1).select(_bucket(F.lit(value), version.buckets)).first()[0]}
+    return _rows(spark, table_path, version, schema, wanted)
 
 
 def read_latest_table(spark: SparkSession, table_path: str, number: int | None = None) -> DataFrame:
     """The latest rows in the typed columns, as of a version."""
-    return _rows(spark, table_path, read_version(spark, table_path, number))
+    return _rows(spark, table_path, read_version(spark, table_path, number), TYPED_SCHEMA)
 
 
-def upsert_latest(
-    spark: SparkSession, table_path: str, new_typed: DataFrame, buckets: int | None = None, merged: dict | None = None
+def upsert(
+    spark: SparkSession, table_path: str, incoming: DataFrame, key: str, combine: Callable, schema, buckets: int | None = None, merged: dict | None = None
 ) -> int:
-    """Merge typed rows into the table as a new version, and note ``merged`` with it; returns its number."""
+    """Write a new version, in which the buckets of the ``incoming`` keys hold ``combine(stored, incoming)``; returns its number."""
     version = read_version(spark, table_path)
-    n = version.buckets or buckets or estimated_buckets(new_typed, BUCKET_BYTES)
-    incoming = latest(new_typed.select(*TYPED_COLUMNS))
-    touched = {r[0] for r in incoming.select(_bucket(n)).distinct().collect()}
+    n = version.buckets or buckets or estimated_buckets(incoming, BUCKET_BYTES)
+    touched = {r[0] for r in incoming.select(_bucket(key, n)).distinct().collect()}
     folder = f"rows/{version.number + 1}-{uuid.uuid4().hex[:12]}"
     if touched:
-        combined = latest(_rows(spark, table_path, version, touched).unionByName(incoming)).withColumn("bucket", _bucket(n))
+        combined = combine(_rows(spark, table_path, version, schema, touched), incoming).withColumn("bucket", _bucket(key, n))
         combined.repartition(len(touched), "bucket").write.mode("errorifexists").partitionBy("bucket").parquet(f"{table_path}/{folder}")
     folders = version.folders | {str(b): folder for b in sorted(touched)}
     new = Version(version.number + 1, n, folders, version.merged | (merged or {}))
@@ -87,6 +95,15 @@ def upsert_latest(
     return new.number
 
 
+def upsert_latest(
+    spark: SparkSession, table_path: str, new_typed: DataFrame, buckets: int | None = None, merged: dict | None = None
+) -> int:
+    """Merge typed rows into the table as a new version, and note ``merged`` with it; returns its number."""
+    combine = lambda stored, incoming: latest(stored.unionByName(incoming))
+    incoming = latest(new_typed.select(*TYPED_COLUMNS))
+    return upsert(spark, table_path, incoming, "video_id", combine, TYPED_SCHEMA, buckets, merged)
+
+
 def _pending(spark: SparkSession, lake_root: str, merged: dict) -> dict:
     """By lake source, the ids of its complete batches after the last merged one."""
     base = lake.dataset_path(lake_root, lake.SNAPSHOTS)
