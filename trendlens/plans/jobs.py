@@ -16,8 +16,9 @@ from trendlens.functions.metrics import with_metrics
 from trendlens.operators import prepare, sketches
 from trendlens.operators.latest import latest_date_ties as find_latest_date_ties
 from trendlens.plans import channel_documents as channel_store
-from trendlens.plans import documents, insights, month_ends, report, store, trends
+from trendlens.plans import documents, insights, merge, month_ends, report, store, trends
 from trendlens.plans.insights import InsightInputs
+from trendlens.plans.sizing import estimated_buckets
 from trendlens.schema import CATEGORY_SCHEMA, RAW_COLUMNS, SNAPSHOT_TOPIC, TYPED_COLUMNS
 from trendlens.session import run_dir
 from trendlens.sources import csv_exports, lake, topics
@@ -475,5 +476,8 @@ def insight_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def channel_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored document of every channel, after publishing them."""
     store_path = f"{run_dir(spark, 'channels')}/store"
-    channel_store.publish_channels(spark, store_path, channel_store.build_channel_documents(load_inputs(spark, data_dir)))
+    inputs = load_inputs(spark, data_dir)
+    # The planner multiplies the sizes of joined tables, so the documents' own estimate would be far too large.
+    buckets = estimated_buckets(inputs.channels, merge.BUCKET_BYTES)
+    channel_store.publish_channels(spark, store_path, channel_store.build_channel_documents(inputs), buckets)
     return channel_store.read_channels(spark, store_path)
