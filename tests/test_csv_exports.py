@@ -2,6 +2,7 @@
 
 import csv
 import io
+import itertools
 import json
 import os
 import random
@@ -86,6 +87,21 @@ def test_any_table_is_read_back(parse):
     assert Counter((r.source_file, *r.fields) for r in parse(texts).collect()) == want
 
 
+def test_files_of_many_column_orders_are_read_together(parse):
+    # Made-up exports, each with its own order of columns.
+    orders = [names for _, names in zip(range(40), itertools.permutations(["video_id", "views", "likes", "title", "tags"]))]
+    records = parse({f"{k}.csv": f"{','.join(names)}\n{','.join(f'{n} {k}' for n in names)}\nbad\n" for k, names in enumerate(orders)})
+    assert records._jdf.queryExecution().analyzed().toString().count("Relation [") == 1
+    assert all(r.fields == [f"{n} {r.source_file[:-4]}" for n in r.header] for r in records.where("fields is not null").collect())
+    assert records.where("fields is not null").count() == csv_exports.malformed(records).count() == 40
+
+
+def test_records_can_be_counted_unread(spark, scratch_dir):
+    _write(f"{scratch_dir}/files", "a.csv", "a,b\n1,2\n\nbad\n")
+    described = csv_exports.describe(read_spool(spark, f"{scratch_dir}/files", "*"))
+    assert csv_exports.read_records(spark, described).where("fields is not null").count() == 1
+
+
 def test_messages_keep_the_names_of_the_header(parse):
     messages = csv_exports.topic_messages(parse({"category_title.csv": "category_id,category\n1,Alpha\n2,\n"}), CATEGORIES).collect()
     assert [(m.topic, m.record_key, json.loads(m.record_value)) for m in messages] == [
