@@ -158,3 +158,13 @@ def test_topic_record_round_trip(spark, data_root):
     )
     back = topics.snapshot_records(topics.classify(msgs)).select(*RAW_COLUMNS)
     assert back.exceptAll(raw).count() == 0 and raw.exceptAll(back).count() == 0
+
+
+def test_many_small_files_land_in_one_batch_and_are_archived(spark, scratch_dir):
+    spool, root, archive = (f"{scratch_dir}/{x}" for x in ("spool", "lake", "archive"))
+    for k in range(1001):
+        _write(spool, f"trending_{k}.csv", f"video_id,views\nv{k},{k}\n")
+    ingest_spool(spark, spool, root, f"{scratch_dir}/state", EXPORTS, archive)
+    assert os.listdir(f"{root}/{lake.SNAPSHOTS}/source=spool") == ["batch=0"]
+    assert lake.read_lake_snapshots(spark, root).distinct().count() == 1001
+    assert os.listdir(spool) == [] and len([n for n in os.listdir(archive) if n[0] != "."]) == 1001
