@@ -168,3 +168,16 @@ def test_many_small_files_land_in_one_batch_and_are_archived(spark, scratch_dir)
     assert os.listdir(f"{root}/{lake.SNAPSHOTS}/source=spool") == ["batch=0"]
     assert lake.read_lake_snapshots(spark, root).distinct().count() == 1001
     assert os.listdir(spool) == [] and len([n for n in os.listdir(archive) if n[0] != "."]) == 1001
+
+
+def test_files_of_a_stream_are_looked_up_in_few_tasks(spark, scratch_dir):
+    few = 4 * spark.sparkContext.defaultParallelism
+    for k in range(few + 40):
+        _write(f"{scratch_dir}/spool", f"trending_{k}.csv", f"video_id,views\nv{k},{k}\n")
+    query = start_spool_ingest(spark, f"{scratch_dir}/spool", f"{scratch_dir}/lake", f"{scratch_dir}/state")
+    query.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds]
+    tasks = [tracker.getStageInfo(s).numTasks for s in stages if tracker.getStageInfo(s)]
+    assert tasks and max(tasks) <= few
+    assert lake.read_lake_snapshots(spark, f"{scratch_dir}/lake").count() == few + 40
