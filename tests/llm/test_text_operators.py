@@ -7,6 +7,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -128,6 +129,19 @@ def test_packing_keeps_every_token_without_gaps(docs):
         assert [a for a, _ in own] == [sum(n for _, n in own[:k]) for k in range(len(own))] and sum(n for _, n in own) <= 64
 
 
+def test_packing_encoder_keeps_a_bounded_number_of_words():
+    # Made-up words, none twice.
+    texts = pa.array([" ".join(f"w{k:x}q{k % 97}" for k in range(n, n + 1000)) for n in range(0, 300_000, 1000)])
+    source = trie_bpe.read_vocabulary(FILE)
+    coder, most, got = sequence_packing.WordTableEncoder(source), 0, []
+    for n in range(0, len(texts), 20):
+        got += [ids.tolist() for ids in trie_bpe.encode_column(coder, texts[n : n + 20])]
+        most = max(most, len(coder._known))
+    assert most < 200_000
+    tokenizer = Tokenizer.from_file(FILE)
+    assert got == [e.ids for e in tokenizer.encode_batch(texts.to_pylist(), add_special_tokens=False)]
+
+
 def test_bound_never_exceeds_a_packing():
     rng = np.random.default_rng(0)
     for n in (1, 7, 60):

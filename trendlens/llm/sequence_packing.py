@@ -20,6 +20,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendlens.llm.text_arrays import give_back
 from trendlens.llm.trie_bpe import Encoder, encode_column
 from trendlens.llm.written import written
 
@@ -33,12 +34,20 @@ PLACE = "sequence_id bigint, offset bigint"
 
 
 class WordTableEncoder(Encoder):
-    """The encoder with new words taken from a rank table instead of the trie, for bulk work."""
+    """The encoder with new words taken from a rank table instead of the trie, for bulk work.
+
+    Workers keep it beside the executor's heap, so it holds no tables of the trie, and fewer
+    words, as the rank table encodes them quickly.
+    """
+
+    kept_words = 100_000
 
     def __init__(self, source: str):
         super().__init__(source)
         ranks = {self.bytes[t]: t for t in self._token.values()}
+        del self._left, self._right, self._ranks, self._token, self._beginnings
         self._table = tiktoken.Encoding("words", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
+        give_back()
 
     def encode_words(self, words: list) -> list:
         encode = self._table.encode_ordinary

@@ -53,6 +53,8 @@ def _byte_letters() -> dict:
 class Encoder:
     """Encodes and decodes with one vocabulary file, given as its JSON text."""
 
+    kept_words = KEPT_WORDS
+
     def __init__(self, source: str):
         spec = json.loads(source)
         byte = _byte_letters()
@@ -177,7 +179,7 @@ class Encoder:
     def _encode_cut(self, data: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words in turn, and each word's number of ids."""
         keys, where, back = np.unique(words.hashes(), return_index=True, return_inverse=True)
-        if len(self._known) > KEPT_WORDS:
+        if len(self._known) > self.kept_words:
             self._forget()
         keys, known = keys.tolist(), self._known
         new = [k for k, key in enumerate(keys) if key not in known]
