@@ -11,7 +11,7 @@ from collections import Counter
 import pytest
 
 from trendlens.schema import CATEGORY_SCHEMA, RAW_COLUMNS
-from trendlens.sources import csv_exports, lake, topics
+from trendlens.sources import csv_exports, files, lake, topics
 from trendlens.sources.csv_exports import CATEGORIES, EXPORTS
 from trendlens.sources.spool import read_spool
 from trendlens.streaming.spool import ingest_spool, start_spool_ingest
@@ -181,3 +181,27 @@ def test_files_of_a_stream_are_looked_up_in_few_tasks(spark, scratch_dir):
     tasks = [tracker.getStageInfo(s).numTasks for s in stages if tracker.getStageInfo(s)]
     assert tasks and max(tasks) <= few
     assert lake.read_lake_snapshots(spark, f"{scratch_dir}/lake").count() == few + 40
+
+
+def test_many_files_are_moved_by_few_calls(spark, scratch_dir, monkeypatch):
+    from py4j.java_gateway import JavaMember
+
+    spool, archive = f"{scratch_dir}/spool", f"{scratch_dir}/archive"
+    found = ["a [1] {b}*.csv", "c?.csv", "-d é%20.csv", *(f"{k}.csv" for k in range(300))]
+    for name in found:
+        _write(spool, name, name)
+    calls, call = [], JavaMember.__call__
+    monkeypatch.setattr(JavaMember, "__call__", lambda self, *args: (calls.append(self.name), call(self, *args))[1])
+    files.move(spark, found, spool, archive)
+    assert len(calls) < 30 and os.listdir(spool) == []
+    assert all(open(f"{archive}/{name}", encoding="utf-8").read() == name for name in found)
+
+
+def test_moved_files_replace_none(spark, scratch_dir):
+    spool, archive = f"{scratch_dir}/spool", f"{scratch_dir}/archive"
+    for folder, name in ((spool, "a.csv"), (spool, "b.csv"), (archive, "b.csv")):
+        _write(folder, name, folder)
+    files.move(spark, ["a.csv", "gone.csv"], spool, archive)
+    with pytest.raises(OSError, match="b.csv"):
+        files.move(spark, ["b.csv"], spool, archive)
+    assert os.listdir(spool) == ["b.csv"] and open(f"{archive}/b.csv").read() == archive
