@@ -119,3 +119,11 @@ def test_state_in_several_batches_with_compaction(spark, data_root, scratch_dir)
     want_totals = channel_totals(expected)
     got_totals = latest_state.current_channel_totals(spark, out)
     assert want_totals.exceptAll(got_totals).count() == 0 and got_totals.exceptAll(want_totals).count() == 0
+
+
+def test_buckets_follow_the_size_of_the_latest_rows(spark, data_root, scratch_dir, monkeypatch):
+    """The join with the categories must not make a small table look like a huge one."""
+    monkeypatch.setattr(merge, "BUCKET_BYTES", 1 << 20)
+    data_dir, table = f"{data_root}/sf0.01", f"{scratch_dir}/latest"
+    merge.upsert_latest(spark, table, type_snapshots(jobs.read_snapshots(spark, data_dir), jobs.read_categories(spark, data_dir)))
+    assert merge.read_version(spark, table).buckets == int(spark.conf.get("spark.sql.shuffle.partitions"))

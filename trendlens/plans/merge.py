@@ -83,12 +83,20 @@ def upsert(
 ) -> int:
     """Write a new version, in which the buckets of the ``incoming`` keys hold ``combine(stored, incoming)``; returns its number."""
     version = read_version(spark, table_path)
-    n = version.buckets or buckets or estimated_buckets(incoming, BUCKET_BYTES)
-    touched = {r[0] for r in incoming.select(_bucket(key, n)).distinct().collect()}
+    n = version.buckets or buckets
     folder = f"rows/{version.number + 1}-{uuid.uuid4().hex[:12]}"
-    if touched:
-        combined = combine(_rows(spark, table_path, version, schema, touched), incoming).withColumn("bucket", _bucket(key, n))
-        combined.repartition(len(touched), "bucket").write.mode("errorifexists").partitionBy("bucket").parquet(f"{table_path}/{folder}")
+    incoming = incoming.persist()
+    try:
+        if not n:
+            # Only once they are held is the rows' size known; before, joins are taken to multiply it.
+            incoming.count()
+            n = estimated_buckets(incoming.select("*"), BUCKET_BYTES)
+        touched = {r[0] for r in incoming.select(_bucket(key, n)).distinct().collect()}
+        if touched:
+            combined = combine(_rows(spark, table_path, version, schema, touched), incoming).withColumn("bucket", _bucket(key, n))
+            combined.repartition(len(touched), "bucket").write.mode("errorifexists").partitionBy("bucket").parquet(f"{table_path}/{folder}")
+    finally:
+        incoming.unpersist()
     folders = version.folders | {str(b): folder for b in sorted(touched)}
     new = Version(version.number + 1, n, folders, version.merged | (merged or {}))
     files.write_new(spark, f"{table_path}/versions/{new.number}.json", json.dumps(asdict(new)))
