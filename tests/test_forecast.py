@@ -36,3 +36,12 @@ def test_forecast_without_history(spark):
     df = spark.createDataFrame(rows, "video_id string, trending_date date, views bigint, publish_time timestamp")
     got = sorted((r.video_id, r.first_views, r.actual_views, round(r.predicted_views, 6)) for r in forecast_final_views(df, START).collect())
     assert got == [("a", 5, 9, 5.0), ("c", 0, 0, 0.0)]
+
+
+def test_what_was_learned_is_not_computed_again(spark, data_root, scratch_dir):
+    """The forecast reads the history for the videos asked for, and no more for the medians."""
+    data_dir = f"{data_root}/sf0.001"
+    write_history(jobs.read_snapshots(spark, data_dir), jobs.read_categories(spark, data_dir), scratch_dir)
+    plan = forecast_final_views(read_history(spark, scratch_dir), START)._jdf.queryExecution().optimizedPlan().toString()
+    scans = plan.count("Relation [")
+    assert scans == 1

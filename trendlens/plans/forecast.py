@@ -38,11 +38,14 @@ def forecast_final_views(history: DataFrame, start: datetime.date) -> DataFrame:
     used.  Without any earlier video the forecast is that views stay as they are.
     """
     growth = F.log1p(F.greatest("actual_views", F.lit(0)).cast("double")) - F.log1p(F.greatest("first_views", F.lit(0)).cast("double"))
-    learned = first_and_last(history.where(F.col("trending_date") < F.lit(start))).withColumn("growth", growth)
+    learned = first_and_last(history.where(F.col("trending_date") < F.lit(start))).withColumn("growth", growth).persist()
     overall = grouped_median(learned.withColumn("all", F.lit(1)), ["all"], "growth").first()
     usual = overall["growth"] if overall else 0.0
     enough = learned.groupBy(*_GROUP).count().where(F.col("count") >= LEAST_SIMILAR).drop("count")
-    similar = grouped_median(learned.join(enough, _GROUP, "left_semi"), _GROUP, "growth")
+    # At most a row for each size and age.
+    medians = grouped_median(learned.join(enough, _GROUP, "left_semi"), _GROUP, "growth")
+    similar = history.sparkSession.createDataFrame(medians.collect(), medians.schema)
+    learned.unpersist()
     asked = first_and_last(history).where(F.col("first_day") >= F.lit(start))
     predicted = (1 + F.greatest("first_views", F.lit(0))) * F.exp(F.coalesce("growth", F.lit(usual))) - 1
     return asked.join(similar, _GROUP, "left").select("video_id", "first_day", "first_views", "actual_views", F.greatest(predicted, F.lit(0.0)).alias("predicted_views"))
